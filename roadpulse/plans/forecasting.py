@@ -119,3 +119,24 @@ def facts_speed_model_eval_job(spark: SparkSession, root: str) -> DataFrame:
     m = fc.regression_metrics(model.transform(rows.filter("is_test")))
     n_train = rows.filter(~F.col("is_test")).agg(F.count(F.lit(1)).alias("n_train"))
     return n_train.crossJoin(m).select("n_train", "n_test", "mae", "r2")
+
+
+def speed_forecast_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's panels as one table per segment.
+
+    Current conditions and their traffic status, the 30/60/120-minute forecasts
+    with the 60-minute trend, and the held-out accuracy of the model.
+    """
+    _, model = trained(spark, root)
+    cur = current(spark, root)
+    desc = fc.describe(fc.horizons(model, cur), cur)
+    wide = desc.groupBy("segment_id").pivot("horizon_min", list(fc.HORIZONS)).agg(
+        F.first("prediction").alias("forecast"), F.first("trend").alias("trend"))
+    status = ops.status_bands(cur).select("segment_id", "status", "color", "recommendation")
+    metrics = regression_metrics_job(spark, root)
+    panel = cur.join(status, "segment_id").join(wide, "segment_id", "left").crossJoin(metrics)
+    return panel.select(
+        "segment_id", "timestamp", "avg_speed", "temperature", "precipitation", "intensity_30min",
+        "weather_type", "status", "color", "recommendation",
+        *[F.col(f"{h}_forecast").alias(f"forecast_{h}min") for h in fc.HORIZONS],
+        F.col("60_trend").alias("trend_60min"), "n_test", "mae", "r2")

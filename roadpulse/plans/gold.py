@@ -99,3 +99,47 @@ def approx_distinct_vehicles_job(spark: SparkSession, root: str) -> DataFrame:
 def approx_speed_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Estimated speed percentiles per segment and hour."""
     return marts.speed_percentiles(congestion_rows(spark, root))
+
+
+def refresh_gold_marts(spark: SparkSession, root: str, warehouse: str, as_of=ACTIONS_AS_OF) -> DataFrame:
+    """Rebuild every gold mart from the detections, the camera history and the series.
+
+    The congestion rows are written once to ``warehouse/congestion_rows`` (a
+    table in the shared folder, which also cuts the lineage) and every mart is
+    derived from that copy. Returns one row per mart with its rows and path.
+    """
+    from roadpulse.operators import forecast as fc
+    from roadpulse.plans import forecasting
+
+    wh = warehouse.rstrip("/")
+    congestion_rows(spark, root).write.mode("overwrite").parquet(f"{wh}/congestion_rows")
+    rows = spark.read.parquet(f"{wh}/congestion_rows")
+    minute = marts.minute_congestion(rows)
+    proximity = marts.dangerous_proximity(rows)
+    trucks = marts.heavy_truck_hours(rows)
+    version, model = forecasting.trained(spark, root)
+    outputs = {
+        "congestion": (minute, ["segment_id", "ts"], "ts"),
+        "historical_trends": (marts.historical_trends(rows), ["segment_id", "ts"], "ts"),
+        "flow_structure": (marts.flow_structure(rows), ["segment_id", "ts"], "ts"),
+        "heavy_truck_hours": (trucks.withColumn("_ts", F.to_timestamp("date")), ["segment_id", "date"], "_ts"),
+        "dangerous_proximity": (proximity, ["segment_id", "ts"], "ts"),
+        "forecast": (fc.forecast_mart(fc.horizons(model, forecasting.current(spark, root)), version),
+                     ["segment_id", "forecast_ts"], "forecast_ts"),
+        "prescriptive_actions": (marts.prescriptive_actions(
+            minute, proximity, trucks,
+            F.lit(as_of).cast("timestamp")), ["segment_id", "action_type"], "valid_until"),
+    }
+    report = []
+    for name, (df, sort_by, ts) in outputs.items():
+        path = f"{wh}/{name}"
+        sinks.write_monthly(df, path, ts, sort_by)
+        # Counted from the written files: range partitioning samples its input
+        # in a separate pass, so an observation during the write would count twice.
+        report.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(report, "mart string, rows long, path string")
+
+
+def gold_marts_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all gold marts into a fresh warehouse folder; one report row per mart."""
+    return refresh_gold_marts(spark, root, new_work_dir(spark, "gold"))
