@@ -218,12 +218,15 @@ def traffic_facts(rows: DataFrame, weather: DataFrame, segments: DataFrame | Non
         F.col("condition").alias("weather_type"), encode_weather("condition").alias("weather_code"),
         F.col("temp").alias("temperature"), "precipitation", "intensity_30min", "cars", "trucks", "busses")
     if segments is not None:
-        s = segments.select(F.col("segment_id").alias("_sid"), "lanes",
-                            F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"))
-        cond = (F.col("segment_id") == F.col("_sid")) & (F.col("_vf") <= F.col("timestamp")) & (F.col("timestamp") < F.col("_vt"))
-        out = out.join(s, cond, "left").withColumn(
+        # Declared segment versions may overlap (a superseded version stays open
+        # ended), so the lanes come from the latest version started by the bucket.
+        s = segments.select(F.col("segment_id").alias("_sid"), "lanes", F.col("valid_from").alias("_vf"))
+        cond = (F.col("segment_id") == F.col("_sid")) & (F.col("_vf") <= F.col("timestamp"))
+        lanes = out.select("segment_id", "timestamp").join(s, cond).groupBy("segment_id", "timestamp") \
+            .agg(F.max_by("lanes", "_vf").alias("lanes"))
+        out = out.join(lanes, ["segment_id", "timestamp"], "left").withColumn(
             "load_factor", F.try_divide(F.col("intensity_30min").cast("double"), F.col("lanes") * LANE_CAPACITY_30MIN)
-        ).drop("_sid", "lanes", "_vf", "_vt")
+        ).drop("lanes")
     else:
         out = out.withColumn("load_factor", F.lit(None).cast("double"))
     sid = F.xxhash64("segment_id", "timestamp")
