@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators.history import camera_history
@@ -21,9 +23,33 @@ def bronze_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.DETECTIONS).parquet(f"{work}/bronze")
 
 
-def _run_until_consumed(q) -> None:
-    q.processAllAvailable()
-    q.stop()
+def _consumed(source: dict) -> bool:
+    # Sources without a rate limit (the file source here) report no latest
+    # offset: their one batch took everything listed when it started.
+    latest = source.get("latestOffset")
+    return latest in (None, "None") or source.get("endOffset") == latest
+
+
+def _run_until_consumed(q, poll_s: float = 0.2, max_wait_s: float = 3600.0) -> None:
+    """Stop a triggered query once a finished batch has consumed its sources.
+
+    ``processAllAvailable`` would wait for a further, empty trigger, which on
+    a one-minute schedule means a minute of idling after the table is read.
+    """
+    deadline = time.time() + max_wait_s
+    try:
+        while q.isActive and time.time() < deadline:
+            for p in q.recentProgress:
+                srcs = p.get("sources", [])
+                if p.get("batchId", -1) >= 0 and srcs and all(_consumed(s) for s in srcs):
+                    return
+            time.sleep(poll_s)
+        if q.exception() is not None:
+            raise q.exception()
+        if q.isActive:
+            q.processAllAvailable()
+    finally:
+        q.stop()
 
 
 def congestion_stream_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,10 @@ def event_hour(ts: str = "ts"):
 
 def append(df: DataFrame, path: str, batch_id: int, ts: str = "ts") -> list[str]:
     """Store ``df`` under (event hour, batch); returns the event hours written."""
+    # Clustering by hour first gives one file per hour and batch instead of one
+    # per hour and task, which keeps the later per-hour reads cheap.
     tagged = df.withColumn(HOUR_COL, event_hour(ts)).withColumn(BATCH_COL, F.lit(int(batch_id)))
-    tagged = tagged.persist()
+    tagged = tagged.repartition(HOUR_COL).persist()
     hours = [r[0] for r in tagged.select(HOUR_COL).distinct().collect()]  # bounded by the batch's time span
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_COL, BATCH_COL).parquet(path))
@@ -66,7 +68,8 @@ def replace_hours(df: DataFrame, path: str, hours: list[str], ts: str = "ts") ->
     disappears after a recomputation does not linger.
     """
     spark = df.sparkSession
-    tagged = df.withColumn(HOUR_COL, event_hour(ts)).filter(F.col(HOUR_COL).isin(hours)).persist()
+    tagged = df.withColumn(HOUR_COL, event_hour(ts)).filter(F.col(HOUR_COL).isin(hours)) \
+        .repartition(HOUR_COL).persist()
     present = {r[0] for r in tagged.select(HOUR_COL).distinct().collect()}
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_COL).parquet(path))
