@@ -24,7 +24,7 @@ HELD = ["temperature", "precipitation", "intensity_30min", "cars", "trucks", "bu
 LABEL = "avg_speed"
 TREES = 100
 SEED = 42
-MAX_DEPTH = 10
+MAX_DEPTH = 8
 TEST_SHARE = 0.2
 HORIZONS = (30, 60, 120)
 
@@ -59,7 +59,8 @@ def train(rows: DataFrame, trees: int = TREES, seed: int = SEED, max_depth: int
     """Fit the random forest on ``rows`` (model_features columns); every feature is tried at each split."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees, seed=seed,
-                                   featureSubsetStrategy="all", maxDepth=max_depth)
+                                   featureSubsetStrategy="all", maxDepth=max_depth,
+                                   maxMemoryInMB=1024)
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 
