@@ -29,6 +29,12 @@ ACTION_VALID_S = 600
 LANE_CAPACITY_30MIN = 900
 
 
+# Detection columns the marts use; the rest (frame paths, device weather) are
+# pruned before the de-duplication aggregate carries whole rows.
+CONGESTION_INPUT = ["detection_id", "camera_id", "object_id", "ts", "arrival_ts", "vehicle_type", "speed",
+                    "confidence", "direction"]
+
+
 def repeat_key(df: DataFrame) -> DataFrame:
     """Add the repeat key: (camera, object, ts) for tracked rows, else the detection id."""
     t = tracked()
@@ -54,7 +60,7 @@ def congestion_rows(det: DataFrame, history: DataFrame) -> DataFrame:
     Rows sharing a repeat key share camera and time, hence segment, so the
     segment lookup runs after de-duplication on fewer rows.
     """
-    eligible = det.filter(F.col("ts").isNotNull() & gate_flags(det))
+    eligible = det.filter(F.col("ts").isNotNull() & gate_flags(det)).select(*CONGESTION_INPUT)
     firsts = first_per_repeat_key(eligible)
     return attach_segment(firsts, history).filter(F.col("segment_id").isNotNull())
 
@@ -264,3 +270,37 @@ def arrival_lag_quantiles(det: DataFrame, accuracy: int = 100000) -> DataFrame:
     return g.select("camera_id", "n", (F.col("_late") / F.col("n")).alias("late_share"),
                     (F.col("_early") / F.col("n")).alias("early_share"),
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p99", "p999"])])
+
+
+def limits_in_force(segments: DataFrame) -> DataFrame:
+    """Segment speed limits as non-overlapping intervals: each version holds until the next one starts.
+
+    Declared versions may overlap (a superseded version stays open ended), so
+    the version in force at a time is the latest one started by then.
+    """
+    w = Window.partitionBy("segment_id").orderBy("valid_from")
+    return segments.select("segment_id", "speed_limit", F.col("valid_from").alias("_from"),
+                           F.lead("valid_from").over(w).alias("_until"))
+
+
+def speed_limit_compliance(rows: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per segment and UTC hour: measured detections, how many exceeded the limit in force, by how much.
+
+    ``segments`` are segment versions (one row per segment and valid_from).
+    Rows whose segment has no known limit at their time count in ``n`` only.
+    """
+    lim = limits_in_force(segments).withColumnRenamed("segment_id", "_sid")
+    s = rows.filter(F.col("speed").isNotNull()).select("segment_id", "ts", "speed")
+    cond = ((F.col("segment_id") == F.col("_sid")) & (F.col("_from") <= F.col("ts"))
+            & (F.col("_until").isNull() | (F.col("ts") < F.col("_until"))))
+    j = s.join(lim, cond, "left")
+    over = F.col("speed") > F.col("speed_limit")
+    g = j.groupBy("segment_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("speed_limit").alias("n_with_limit"),
+        F.max("speed_limit").alias("speed_limit"),
+        F.count_if(over).alias("over_limit"),
+        F.avg(F.when(over, F.col("speed") - F.col("speed_limit"))).alias("mean_excess_kmh"))
+    return g.select("segment_id", "hour", "n", "n_with_limit", "speed_limit", "over_limit",
+                    F.try_divide(F.col("over_limit").cast("double"), F.col("n_with_limit")).alias("over_share"),
+                    "mean_excess_kmh")

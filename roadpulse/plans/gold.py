@@ -73,7 +73,7 @@ def dangerous_proximity_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prescriptive_actions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Actions from the latest congestion, proximity and truck signals at the reference time."""
+    """Actions from the latest congestion, proximity and truck signals at the report time (default 2026-03-31 18:00 UTC)."""
     rows = congestion_rows(spark, root)
     return marts.prescriptive_actions(
         marts.minute_congestion(rows), marts.dangerous_proximity(rows), marts.heavy_truck_hours(rows),
@@ -143,3 +143,9 @@ def refresh_gold_marts(spark: SparkSession, root: str, warehouse: str, as_of=ACT
 def gold_marts_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     """Refresh all gold marts into a fresh warehouse folder; one report row per mart."""
     return refresh_gold_marts(spark, root, new_work_dir(spark, "gold"))
+
+
+def speed_limit_compliance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Detections over the speed limit in force, per segment and hour."""
+    t = Tables(spark, root)
+    return marts.speed_limit_compliance(congestion_rows(spark, root), history.latest_segment_versions(t.road_segments()))

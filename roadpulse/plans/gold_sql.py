@@ -116,3 +116,18 @@ FROM m"""
 APPROX_DISTINCT_DETECTIONS_SQL = "WITH " + CONGESTION_ROWS_CTE + """
 SELECT segment_id, ts::DATE AS day, count(DISTINCT (camera_id, object_id))::DOUBLE AS vehicles_est, count(*) AS detections
 FROM crows WHERE tracked GROUP BY ALL"""
+
+SPEED_LIMIT_COMPLIANCE_SQL = "WITH " + CONGESTION_ROWS_CTE + """,
+ver AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY segment_id, valid_from
+                       ORDER BY valid_to DESC, loaded_at DESC, length_km DESC NULLS LAST, lanes DESC,
+                                speed_limit DESC NULLS LAST) AS rn FROM road_segments) WHERE rn = 1),
+lim AS (SELECT segment_id, speed_limit, valid_from::TIMESTAMP AS f,
+               lead(valid_from::TIMESTAMP) OVER (PARTITION BY segment_id ORDER BY valid_from) AS u FROM ver),
+j AS (SELECT c.segment_id, c.ts, c.speed, l.speed_limit FROM crows c
+      LEFT JOIN lim l ON l.segment_id = c.segment_id AND l.f <= c.ts AND (l.u IS NULL OR c.ts < l.u)
+      WHERE c.speed IS NOT NULL)
+SELECT segment_id, date_trunc('hour', ts) AS hour, count(*) AS n, count(speed_limit) AS n_with_limit,
+       max(speed_limit) AS speed_limit, count(*) FILTER (WHERE speed > speed_limit) AS over_limit,
+       (count(*) FILTER (WHERE speed > speed_limit))::DOUBLE / nullif(count(speed_limit), 0) AS over_share,
+       avg(speed - speed_limit) FILTER (WHERE speed > speed_limit) AS mean_excess_kmh
+FROM j GROUP BY ALL"""

@@ -83,3 +83,22 @@ f AS (
 SELECT * FROM f
 WHERE temperature IS NOT NULL AND NOT isnan(temperature) AND precipitation IS NOT NULL AND NOT isnan(precipitation)
   AND avg_speed IS NOT NULL AND NOT isnan(avg_speed) AND weather_encoded IS NOT NULL"""
+
+CORRELATION_VARIABLES = ["avg_speed", "temperature", "precipitation", "intensity_30min", "cars", "trucks",
+                         "busses", "hour", "day_of_week"]
+
+
+def _corr_pair(x: str, y: str) -> str:
+    cx, cy = f"v.{x}", f"v.{y}"
+    return (f"SELECT segment_id, '{x}' AS x, '{y}' AS y, CASE WHEN regr_count({cy}, {cx}) >= 2 AND regr_sxx({cy}, {cx}) > 0 "
+            f"AND regr_syy({cy}, {cx}) > 0 THEN greatest(-1.0, least(1.0, regr_sxy({cy}, {cx}) / "
+            f"sqrt(regr_sxx({cy}, {cx}) * regr_syy({cy}, {cx})))) END AS corr FROM v GROUP BY segment_id")
+
+
+# Pairwise-complete Pearson correlation of every ordered pair of variables, per segment.
+CORRELATION_MATRIX_SQL = "WITH " + SERIES_CTE + """,
+v AS (SELECT segment_id, avg_speed::DOUBLE AS avg_speed, temperature::DOUBLE AS temperature,
+             precipitation::DOUBLE AS precipitation, intensity_30min::DOUBLE AS intensity_30min, cars::DOUBLE AS cars,
+             trucks::DOUBLE AS trucks, busses::DOUBLE AS busses, hour("timestamp")::DOUBLE AS hour,
+             (isodow("timestamp") - 1)::DOUBLE AS day_of_week FROM s)
+""" + "\nUNION ALL\n".join(_corr_pair(x, y) for x in CORRELATION_VARIABLES for y in CORRELATION_VARIABLES)

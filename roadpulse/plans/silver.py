@@ -107,7 +107,7 @@ def silver_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_retention_job(spark: SparkSession, root: str) -> DataFrame:
-    """Silver detections after the 180-day retention at the reference date."""
+    """Silver detections after the 180-day retention as of 2026-09-26 UTC."""
     out = new_work_dir(spark, "silver")
     write_silver(silver(spark, root), out)
     expire_silver(spark, out, F.lit(RETENTION_AS_OF).cast("timestamp"))

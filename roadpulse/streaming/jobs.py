@@ -67,7 +67,7 @@ class CongestionStream:
         return f"{self.root}/candidates"
 
     def candidates(self, batch: DataFrame) -> DataFrame:
-        eligible = batch.filter(F.col("ts").isNotNull() & quality.gate_flags(batch))
+        eligible = batch.filter(F.col("ts").isNotNull() & quality.gate_flags(batch)).select(*marts.CONGESTION_INPUT)
         return attach_segment(eligible, self.history).filter(F.col("segment_id").isNotNull())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -47,12 +47,14 @@ CASES = {
     "proximity": (gold.dangerous_proximity_job, gold_sql.DANGEROUS_PROXIMITY_SQL),
     "actions": (gold.prescriptive_actions_job, gold_sql.PRESCRIPTIVE_ACTIONS_SQL),
     "facts": (gold.traffic_facts_job, gold_sql.TRAFFIC_FACTS_SQL),
+    "speed_limits": (gold.speed_limit_compliance_job, gold_sql.SPEED_LIMIT_COMPLIANCE_SQL),
     "series": (series.read_traffic_series_job, series_sql.READ_TRAFFIC_SERIES_SQL),
     "by_hour": (series.speed_by_hour_job, series_sql.SPEED_BY_HOUR_SQL),
     "by_weekday": (series.speed_by_weekday_job, series_sql.SPEED_BY_WEEKDAY_SQL),
     "histogram": (series.speed_histogram_job, series_sql.SPEED_HISTOGRAM_SQL),
     "boxplot": (series.speed_boxplot_job, series_sql.SPEED_BOXPLOT_SQL),
     "summary": (series.dataset_summary_job, series_sql.DATASET_SUMMARY_SQL),
+    "correlation": (series.correlation_matrix_job, series_sql.CORRELATION_MATRIX_SQL),
     "weather_shares": (series.weather_shares_job, series_sql.WEATHER_SHARES_SQL),
     "current": (series.current_situation_job, series_sql.CURRENT_SITUATION_SQL),
     "recent": (series.recent_speed_series_job, series_sql.RECENT_SPEED_SERIES_SQL),
