@@ -167,17 +167,22 @@ class BatchEtl:
         new_loads = staged.select("load_start").distinct()
         sinks.append_batch(_audit_by_load(all_cleaned, new_loads, now), self.path("quality_audit"), bid)
         mine = cleaned_table.filter(F.col(sinks.BATCH_COL) == bid).drop(sinks.BATCH_COL)
-        sinks.append_batch(enrich_valid(mine, self.cameras, self.weather, now),
-                           self.path("enriched_detections"), bid)
+        sinks.append_batch(enrich_valid(mine, self.cameras, self.weather, now).withColumn("day", F.to_date("detected_at")),
+                           self.path("enriched_detections"), bid, ["day"])
         enriched_table = spark.read.parquet(self.path("enriched_detections"))
-        all_enriched = enriched_table.drop(sinks.BATCH_COL)
         new_enriched = enriched_table.filter(F.col(sinks.BATCH_COL) == bid)
         touched = new_enriched.filter(F.col("detected_at").isNotNull() & F.col("camera_id").isNotNull()) \
-            .select(F.date_trunc("hour", "detected_at").alias("hour"), "camera_id").distinct()
-        hours = all_enriched.withColumn("hour", F.date_trunc("hour", "detected_at"))
+            .select(F.date_trunc("hour", "detected_at").alias("hour"), "camera_id").distinct().persist()
+        days = [r[0] for r in touched.select(F.to_date("hour")).distinct().collect()]  # days this batch touched
+        if not days:
+            touched.unpersist()
+            return
+        hours = enriched_table.filter(F.col("day").isin(days)).drop(sinks.BATCH_COL, "day") \
+            .withColumn("hour", F.date_trunc("hour", "detected_at"))
         affected = hours.join(touched, MART_KEYS, "left_semi").drop("hour")
         updates = staging.hourly_traffic(affected, now).withColumn("day", F.to_date("hour"))
         sinks.upsert_partitions(spark, self.path("hourly_traffic"), updates, MART_KEYS, "day", self.wh)
+        touched.unpersist()
 
     def run(self, staging_path: str, schema_check: bool = True) -> None:
         """Consume every staged file not consumed by an earlier run, then stop."""

@@ -19,6 +19,8 @@ BATCH_COL = "batch"
 
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
@@ -32,7 +34,7 @@ def _dynamic(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
        .partitionBy(*partition_by).parquet(path))
 
 
-def append_batch(df: DataFrame, path: str, batch_id: str) -> int:
+def append_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> int:
     """Append ``df`` as batch ``batch_id`` of the table at ``path``; returns rows written.
 
     Writing the same batch id again replaces that batch, so a retry after a
@@ -41,7 +43,7 @@ def append_batch(df: DataFrame, path: str, batch_id: str) -> int:
     """
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    _dynamic(counted.withColumn(BATCH_COL, F.lit(str(batch_id))), path, [BATCH_COL])
+    _dynamic(counted.withColumn(BATCH_COL, F.lit(str(batch_id))), path, [*partition_by, BATCH_COL])
     return int(obs.get["rows"])
 
 
@@ -84,11 +86,22 @@ def write_monthly(df: DataFrame, path: str, ts: str, sort_by: Sequence[str]) ->
     _dynamic(laid, path, ["month"])
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created in the same run (staging copies only)."""
+def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (a metadata call, no data read)."""
+    p, fs = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created in the same run (staging copies only)."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
 
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],

@@ -122,8 +122,9 @@ class QualityStream:
 
     Repeats inside a micro-batch follow the batch rule; a tracked key already
     stored in ``root/seen`` (partitioned by the key's event hour) marks every
-    row of it as a repeat. Keys are looked up only within ``ttl_days`` of the
-    newest event time seen, so the key state expires by event time.
+    row of it as a repeat. A micro-batch reads only the key hours it needs, and
+    ignores keys more than ``ttl_days`` behind its newest event time, so the
+    key state expires by event time.
     """
 
     LOG_COLUMNS = ["id", "pipeline", "check_name", "timestamp", "passed", "details", "camera_id",
@@ -143,8 +144,9 @@ class QualityStream:
         hours = [r[0] for r in mine.select("_key_hour").distinct().collect()]
         seen = store.read_hours(spark, f"{self.root}/seen", hours)
         if seen is not None:
-            newest = spark.read.parquet(f"{self.root}/seen").agg(F.max("ts")).first()[0]
+            newest = batch.agg(F.max("ts")).first()[0]
             if newest is not None:
+                # Keys older than the TTL behind this batch's newest event are forgotten.
                 seen = seen.filter(F.col("ts").isNull() | (F.col("ts") >= F.lit(newest) - F.expr(f"INTERVAL {self.ttl_days} DAYS")))
             s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct().withColumn("_seen", F.lit(True))
             cond = (F.col("camera_id") == F.col("_s_camera_id")) & (F.col("object_id") == F.col("_s_object_id")) \

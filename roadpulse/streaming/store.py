@@ -73,14 +73,9 @@ def replace_hours(df: DataFrame, path: str, hours: list[str], ts: str = "ts") ->
     present = {r[0] for r in tagged.select(HOUR_COL).distinct().collect()}
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_COL).parquet(path))
-    existing = sinks.try_read(spark, path)
-    if existing is not None:
-        stale = [h for h in hours if h not in present]
-        if stale:
-            had = {str(r[0]) for r in existing.select(HOUR_COL).distinct().collect()}
-            for h in stale:
-                if h in had:
-                    spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{HOUR_COL}={h}")
+    for h in hours:
+        if h not in present and sinks.path_exists(spark, f"{path}/{HOUR_COL}={h}"):
+            spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{path}/{HOUR_COL}={h}")
     tagged.unpersist()
 
 
