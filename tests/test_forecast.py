@@ -63,3 +63,15 @@ def test_what_if_shifts_only_the_calendar(spark):
     assert (r["weather_encoded"], r["cars"], r["intensity_30min"]) == (2, 7, 50)
     assert r["prediction"] is not None
     assert fc.what_if(model, cur, 60).first()["prediction"] is None   # 'snow' has no code
+
+
+def test_facts_model_evaluation_laws(spark, data_root):
+    from roadpulse.plans import forecasting, gold
+    root = f"{data_root}/sf0.01"
+    r = forecasting.facts_speed_model_eval_job(spark, root).first()
+    rows = fc.split(fc.model_features(gold.traffic_facts(spark, root)))
+    assert r["n_train"] + r["n_test"] == rows.count()
+    train = rows.filter(~F.col("is_test"))
+    mean = train.agg(F.avg("avg_speed")).first()[0]
+    base = rows.filter("is_test").agg(F.avg(F.abs(F.col("avg_speed") - F.lit(mean)))).first()[0]
+    assert r["mae"] <= base
