@@ -104,40 +104,6 @@ def hourly_traffic_job(spark: SparkSession, root: str) -> DataFrame:
 # The incremental batch job ------------------------------------------------------------
 
 
-def _audit_by_load(all_cleaned: DataFrame, new_loads: DataFrame, checked_at: Column) -> DataFrame:
-    """Audit counts as of the end of each new load, over every cleaned row up to that load.
-
-    A duplicate group starts counting at the load where it gets its second
-    row. Per-load increments are summed cumulatively over the (small) table of
-    load times.
-    """
-    keys = staging.DEDUPE_KEYS
-    per = all_cleaned.groupBy(*keys, "load_start").agg(F.count(F.lit(1)).alias("n"))
-    first = per.groupBy(*keys).agg(F.min("load_start").alias("_l1")) \
-        .select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_l1")
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & per[k].eqNullSafe(F.col(f"_f_{k}"))
-    j = per.join(first, cond).select(*keys, "load_start", "n", "_l1")
-    dup_at = j.groupBy(*keys).agg(
-        F.sum(F.when(F.col("load_start") == F.col("_l1"), F.col("n"))).alias("_n1"),
-        F.min("_l1").alias("_l1"),
-        F.min(F.when(F.col("load_start") > F.col("_l1"), F.col("load_start"))).alias("_l2"),
-    ).select(F.when(F.col("_n1") >= 2, F.col("_l1")).otherwise(F.col("_l2")).alias("load_start")) \
-     .filter(F.col("load_start").isNotNull())
-    inc_dup = dup_at.groupBy("load_start").agg(F.count(F.lit(1)).alias("dup"))
-    inc_bad = all_cleaned.groupBy("load_start").agg(F.count_if(~F.col("is_valid")).alias("bad"))
-    loads = all_cleaned.select("load_start").distinct()
-    inc = loads.join(inc_dup, "load_start", "left").join(inc_bad, "load_start", "left")
-    w = Window.orderBy("load_start").rowsBetween(Window.unboundedPreceding, 0)
-    cum = inc.select(
-        "load_start",
-        F.sum(F.coalesce("dup", F.lit(0))).over(w).cast("int").alias("duplicate_groups"),
-        F.sum(F.coalesce("bad", F.lit(0))).over(w).cast("int").alias("invalid_speed_count"))
-    mine = cum.join(new_loads, "load_start", "left_semi")
-    return staging.audit_rows(mine, checked_at, id_base=F.unix_seconds("load_start"))
-
-
 class BatchEtl:
     """The incremental warehouse job over one warehouse folder.
 
@@ -155,6 +121,72 @@ class BatchEtl:
     def path(self, name: str) -> str:
         return f"{self.wh}/{name}"
 
+    def audit(self, mine: DataFrame, batch_id: int, now: Column) -> DataFrame:
+        """Audit rows for each load of this micro-batch, without rescanning earlier batches.
+
+        Per duplicate group (camera, time, type; NULLs group together) the state
+        table ``_audit_groups`` keeps its row count before and after the batch
+        that last touched it, partitioned by day of the group's time, so a
+        batch reads only the days it touches and a replay of the same batch
+        reads the counts from before it. Earlier totals come from the last audit
+        rows of earlier batches.
+        """
+        spark, b = self.spark, int(batch_id)
+        keys = staging.DEDUPE_KEYS
+        gk = F.to_json(F.struct(*keys), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        rows = mine.withColumn("_gk", gk).withColumn("_day", F.to_date("detected_at"))
+        per = rows.groupBy("_gk", "_day", "load_start").agg(F.count(F.lit(1)).alias("n"))
+        first = per.groupBy("_gk").agg(F.min("load_start").alias("_l1"))
+        j = per.join(first, "_gk")
+        g = j.groupBy("_gk", "_day").agg(
+            F.sum(F.when(F.col("load_start") == F.col("_l1"), F.col("n"))).alias("_n1"),
+            F.min("_l1").alias("_l1"),
+            F.min(F.when(F.col("load_start") > F.col("_l1"), F.col("load_start"))).alias("_l2"),
+            F.sum("n").alias("_n")).persist()
+        state_path = self.path("_audit_groups")
+        days = [r[0] for r in g.select("_day").distinct().collect()]  # days this batch touched
+        prior = sinks.try_read(spark, state_path)
+        if prior is not None:
+            known = [d for d in days if d is not None]
+            in_days = F.col("_day").isin(known) | (F.col("_day").isNull() if None in days else F.lit(False))
+            prior = prior.filter(in_days).select(
+                "_gk", F.when(F.col(sinks.BATCH_COL) == b, F.col("n_before")).otherwise(F.col("n_after")).alias("_prior"))
+            g2 = g.join(prior, "_gk", "left")
+        else:
+            g2 = g.withColumn("_prior", F.lit(None).cast("long"))
+        n0 = F.coalesce(F.col("_prior"), F.lit(0))
+        dup_at = (F.when(n0 >= 2, F.lit(None)).when(n0 == 1, F.col("_l1"))
+                  .when(F.col("_n1") >= 2, F.col("_l1")).otherwise(F.col("_l2")))
+        g2 = g2.withColumn("_dup_at", dup_at).withColumn("_n0", n0).persist()
+        state = g2.select("_gk", F.col("_n0").alias("n_before"), (F.col("_n0") + F.col("_n")).alias("n_after"),
+                          F.lit(b).alias(sinks.BATCH_COL), "_day")
+        inc_dup = g2.filter(F.col("_dup_at").isNotNull()).groupBy(F.col("_dup_at").alias("load_start")) \
+            .agg(F.count(F.lit(1)).alias("dup"))
+        inc_bad = mine.groupBy("load_start").agg(F.count_if(~F.col("is_valid")).alias("bad"))
+        loads = mine.select("load_start").distinct()
+        before = self._totals_before(b)
+        w = Window.orderBy("load_start").rowsBetween(Window.unboundedPreceding, 0)
+        cum = loads.join(inc_dup, "load_start", "left").join(inc_bad, "load_start", "left").select(
+            "load_start",
+            (F.lit(before[0]) + F.sum(F.coalesce("dup", F.lit(0))).over(w)).cast("int").alias("duplicate_groups"),
+            (F.lit(before[1]) + F.sum(F.coalesce("bad", F.lit(0))).over(w)).cast("int").alias("invalid_speed_count"))
+        out = staging.audit_rows(cum, now, id_base=F.unix_seconds("load_start")).persist()
+        out.count()
+        sinks.upsert_partitions(spark, state_path, state, ["_gk"], "_day", self.wh)
+        g.unpersist()
+        g2.unpersist()
+        return out
+
+    def _totals_before(self, batch_id: int) -> tuple[int, int]:
+        """Duplicate groups and invalid speeds as of the last load of earlier batches."""
+        audit = sinks.try_read(self.spark, self.path("quality_audit"))
+        if audit is None:
+            return 0, 0
+        last = audit.filter(F.col(sinks.BATCH_COL) < batch_id).groupBy("check_name").agg(
+            F.max_by("issue_count", "load_start").alias("n")).collect()
+        got = {r["check_name"]: int(r["n"]) for r in last}
+        return got.get("duplicate_check", 0), got.get("speed_validation", 0)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, bid = self.spark, str(batch_id)
         now = F.current_timestamp()
@@ -163,10 +195,10 @@ class BatchEtl:
         kept = kept.join(staged.select("detection_id", "load_start"), "detection_id")
         sinks.append_batch(kept, self.path("cleaned_detections"), bid)
         cleaned_table = spark.read.parquet(self.path("cleaned_detections"))
-        all_cleaned = cleaned_table.drop(sinks.BATCH_COL)
-        new_loads = staged.select("load_start").distinct()
-        sinks.append_batch(_audit_by_load(all_cleaned, new_loads, now), self.path("quality_audit"), bid)
         mine = cleaned_table.filter(F.col(sinks.BATCH_COL) == bid).drop(sinks.BATCH_COL)
+        audit = self.audit(mine, batch_id, now)
+        sinks.append_batch(audit, self.path("quality_audit"), bid)
+        audit.unpersist()
         sinks.append_batch(enrich_valid(mine, self.cameras, self.weather, now).withColumn("day", F.to_date("detected_at")),
                            self.path("enriched_detections"), bid, ["day"])
         enriched_table = spark.read.parquet(self.path("enriched_detections"))

@@ -67,3 +67,30 @@ def test_bronze_ingest_restart_keeps_every_row_once(spark, data_root):
     out = spark.read.parquet(f"{work}/bronze")
     assert out.count() == det.count()
     assert out.exceptAll(det).count() == 0 and det.exceptAll(out).count() == 0
+
+
+def test_batch_job_audit_over_several_runs(spark, data_root):
+    from roadpulse.operators import staging as st
+    from roadpulse.plans import warehouse
+    root = f"{data_root}/odd"
+    t = Tables(spark, root)
+    src = tempfile.mkdtemp(prefix="rp-src-")
+    staged = t.staging().withColumn("_r", F.percent_rank().over(Window.orderBy("ingested_at", "detection_id")))
+    etl = warehouse.BatchEtl(spark, tempfile.mkdtemp(prefix="rp-wh-"), t.camera_changes(), t.weather())
+    for lo, hi in ((0.0, 0.4), (0.4, 0.7), (0.7, 1.01)):
+        staged.filter((F.col("_r") >= lo) & (F.col("_r") < hi)).drop("_r").coalesce(1).write.mode("append").parquet(src)
+        etl.run(src)
+    etl.run(src)  # nothing new: nothing changes
+    cleaned = spark.read.parquet(etl.path("cleaned_detections"))
+    audit = spark.read.parquet(etl.path("quality_audit")).toPandas()
+    loads = sorted(r[0] for r in cleaned.select("load_start").distinct().collect())
+    assert len(audit) == 2 * len(loads)
+    for load in loads[:: max(1, len(loads) // 15)] + [loads[-1]]:
+        upto = cleaned.filter(F.col("load_start") <= F.lit(load))
+        want = st.audit_counts(upto).first()
+        got = audit[audit["load_start"] == load].set_index("check_name")["issue_count"]
+        assert got["duplicate_check"] == want["duplicate_groups"]
+        assert got["speed_validation"] == want["invalid_speed_count"]
+    mart = etl.mart().drop("updated_at")
+    want_mart = st.hourly_traffic(warehouse.enriched(spark, root)).drop("updated_at")
+    assert mart.exceptAll(want_mart).count() == 0 and want_mart.exceptAll(mart).count() == 0
