@@ -304,3 +304,24 @@ def speed_limit_compliance(rows: DataFrame, segments: DataFrame) -> DataFrame:
     return g.select("segment_id", "hour", "n", "n_with_limit", "speed_limit", "over_limit",
                     F.try_divide(F.col("over_limit").cast("double"), F.col("n_with_limit")).alias("over_share"),
                     "mean_excess_kmh")
+
+
+def travel_time_index(rows: DataFrame, segments: DataFrame, bucket_s: int = 15 * MINUTE) -> DataFrame:
+    """Per segment and bucket: travel time at the measured mean speed and its ratio to free flow.
+
+    travel_time_min is length_km / avg_speed in minutes; free_flow_min the
+    same at the speed limit; the index is their ratio (1 is free flow). The
+    segment version in force at the bucket start gives length and limit.
+    """
+    b = speed_buckets(rows.filter(F.col("speed").isNotNull()), bucket_s)
+    w = Window.partitionBy("segment_id").orderBy("valid_from")
+    v = segments.select(F.col("segment_id").alias("_sid"), "length_km", "speed_limit",
+                        F.col("valid_from").alias("_from"), F.lead("valid_from").over(w).alias("_until"))
+    cond = ((F.col("segment_id") == F.col("_sid")) & (F.col("_from") <= F.col("ts"))
+            & (F.col("_until").isNull() | (F.col("ts") < F.col("_until"))))
+    j = b.join(v, cond, "left")
+    tt = F.when(F.col("avg_speed") > 0, 60 * F.col("length_km") / F.col("avg_speed"))
+    ff = F.when(F.col("speed_limit") > 0, 60 * F.col("length_km") / F.col("speed_limit"))
+    return j.select("segment_id", "ts", "avg_speed", "intensity", "length_km", "speed_limit",
+                    tt.alias("travel_time_min"), ff.alias("free_flow_min"),
+                    F.try_divide(tt, ff).alias("travel_time_index"))

@@ -149,3 +149,9 @@ def speed_limit_compliance_job(spark: SparkSession, root: str) -> DataFrame:
     """Detections over the speed limit in force, per segment and hour."""
     t = Tables(spark, root)
     return marts.speed_limit_compliance(congestion_rows(spark, root), history.latest_segment_versions(t.road_segments()))
+
+
+def travel_time_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Travel time and its ratio to free flow per segment and 15 minutes."""
+    t = Tables(spark, root)
+    return marts.travel_time_index(congestion_rows(spark, root), history.latest_segment_versions(t.road_segments()))

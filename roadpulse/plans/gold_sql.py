@@ -131,3 +131,17 @@ SELECT segment_id, date_trunc('hour', ts) AS hour, count(*) AS n, count(speed_li
        (count(*) FILTER (WHERE speed > speed_limit))::DOUBLE / nullif(count(speed_limit), 0) AS over_share,
        avg(speed - speed_limit) FILTER (WHERE speed > speed_limit) AS mean_excess_kmh
 FROM j GROUP BY ALL"""
+
+TRAVEL_TIME_INDEX_SQL = "WITH " + CONGESTION_ROWS_CTE + """,
+ver AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY segment_id, valid_from
+                       ORDER BY valid_to DESC, loaded_at DESC, length_km DESC NULLS LAST, lanes DESC,
+                                speed_limit DESC NULLS LAST) AS rn FROM road_segments) WHERE rn = 1),
+lim AS (SELECT segment_id, length_km, speed_limit, valid_from::TIMESTAMP AS f,
+               lead(valid_from::TIMESTAMP) OVER (PARTITION BY segment_id ORDER BY valid_from) AS u FROM ver),
+b AS (SELECT segment_id, time_bucket(INTERVAL 15 MINUTE, ts) AS ts, avg(speed) AS avg_speed, count(*) AS intensity
+      FROM crows WHERE speed IS NOT NULL GROUP BY ALL),
+j AS (SELECT b.*, l.length_km, l.speed_limit,
+             CASE WHEN b.avg_speed > 0 THEN 60 * l.length_km / b.avg_speed END AS travel_time_min,
+             CASE WHEN l.speed_limit > 0 THEN 60 * l.length_km / l.speed_limit END AS free_flow_min
+      FROM b LEFT JOIN lim l ON l.segment_id = b.segment_id AND l.f <= b.ts AND (l.u IS NULL OR b.ts < l.u))
+SELECT *, travel_time_min / free_flow_min AS travel_time_index FROM j"""

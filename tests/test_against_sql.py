@@ -48,6 +48,7 @@ CASES = {
     "actions": (gold.prescriptive_actions_job, gold_sql.PRESCRIPTIVE_ACTIONS_SQL),
     "facts": (gold.traffic_facts_job, gold_sql.TRAFFIC_FACTS_SQL),
     "speed_limits": (gold.speed_limit_compliance_job, gold_sql.SPEED_LIMIT_COMPLIANCE_SQL),
+    "travel_time": (gold.travel_time_index_job, gold_sql.TRAVEL_TIME_INDEX_SQL),
     "series": (series.read_traffic_series_job, series_sql.READ_TRAFFIC_SERIES_SQL),
     "by_hour": (series.speed_by_hour_job, series_sql.SPEED_BY_HOUR_SQL),
     "by_weekday": (series.speed_by_weekday_job, series_sql.SPEED_BY_WEEKDAY_SQL),
