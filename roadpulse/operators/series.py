@@ -37,18 +37,21 @@ def speed_histogram(series: DataFrame, bins: int = 50) -> DataFrame:
                      F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("lo"),
                      F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("hi"))
     edges = rng.select("segment_id", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    edges = edges.select("segment_id", "bin",
-                         (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-                         F.when(F.col("bin") == bins, F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"))
+
+    def edge(i):
+        # lo + i * (hi - lo) / bins, evaluated in that order.
+        return F.col("lo") + (i * (F.col("hi") - F.col("lo"))) / bins
+
+    edges = edges.select("segment_id", "bin", edge(F.col("bin") - 1).alias("lower"),
+                         F.when(F.col("bin") == bins, F.col("hi")).otherwise(edge(F.col("bin"))).alias("upper"))
     # Place each value with the same edge arithmetic, then correct by one bin
     # where floating point puts it on the wrong side of an edge.
     j = v.join(rng, "segment_id")
     w = (F.col("hi") - F.col("lo")) / bins
     guess = F.least(F.greatest(F.floor((F.col("avg_speed") - F.col("lo")) / w).cast("int") + 1, F.lit(1)), F.lit(bins))
     j = j.withColumn("_g", guess)
-    lower_g = F.col("lo") + (F.col("_g") - 1) * w
-    upper_g = F.col("lo") + F.col("_g") * w
+    lower_g = edge(F.col("_g") - 1)
+    upper_g = edge(F.col("_g"))
     fixed = (F.when((F.col("_g") > 1) & (F.col("avg_speed") < lower_g), F.col("_g") - 1)
              .when((F.col("_g") < bins) & (F.col("avg_speed") >= upper_g), F.col("_g") + 1)
              .otherwise(F.col("_g")))

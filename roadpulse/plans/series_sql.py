@@ -23,8 +23,8 @@ v AS (SELECT segment_id, avg_speed FROM s WHERE avg_speed IS NOT NULL),
 r AS (SELECT segment_id, CASE WHEN min(avg_speed) = max(avg_speed) THEN min(avg_speed) - 0.5 ELSE min(avg_speed) END AS lo,
              CASE WHEN min(avg_speed) = max(avg_speed) THEN max(avg_speed) + 0.5 ELSE max(avg_speed) END AS hi
       FROM v GROUP BY ALL),
-e AS (SELECT segment_id, b AS bin, lo + (b - 1) * ((hi - lo) / 50) AS lower,
-             CASE WHEN b = 50 THEN hi ELSE lo + b * ((hi - lo) / 50) END AS upper
+e AS (SELECT segment_id, b AS bin, lo + ((b - 1) * (hi - lo)) / 50 AS lower,
+             CASE WHEN b = 50 THEN hi ELSE lo + (b * (hi - lo)) / 50 END AS upper
       FROM r, range(1, 51) t(b))
 SELECT e.segment_id, e.bin, e.lower, e.upper,
        (SELECT count(*) FROM v WHERE v.segment_id = e.segment_id AND v.avg_speed >= e.lower
