@@ -92,18 +92,19 @@ def audit_rows(counts: DataFrame, checked_at: Column | None = None, table: str =
     dup = counts.select(
         (base * 2 + 1).alias("audit_id"), F.lit("duplicate_check").alias("check_name"),
         F.col("duplicate_groups").alias("issue_count"),
-        F.to_json(F.struct(F.col("duplicate_groups"))).alias("details"), *_extra(counts))
+        F.to_json(F.struct(F.col("duplicate_groups"))).alias("details"), *_carried(counts))
     bad = counts.select(
         (base * 2 + 2).alias("audit_id"), F.lit("speed_validation").alias("check_name"),
         F.col("invalid_speed_count").alias("issue_count"),
-        F.to_json(F.struct(F.col("invalid_speed_count"))).alias("details"), *_extra(counts))
+        F.to_json(F.struct(F.col("invalid_speed_count"))).alias("details"), *_carried(counts))
     return dup.unionByName(bad).select(
         F.col("audit_id").cast("long"), "check_name", F.lit(table).alias("table_name"),
         now.alias("detected_at"), F.col("issue_count").cast("int"), "details",
-        now.alias("checked_at"), *[c for c in counts.columns if c == "load_start"])
+        now.alias("checked_at"), *_carried(counts))
 
 
-def _extra(counts: DataFrame) -> list[str]:
+def _carried(counts: DataFrame) -> list[str]:
+    """Columns the audit rows keep from their counts: the load they describe, when there is one."""
     return [c for c in counts.columns if c == "load_start"]
 
 

@@ -145,3 +145,4 @@ j AS (SELECT b.*, l.length_km, l.speed_limit,
              CASE WHEN l.speed_limit > 0 THEN 60 * l.length_km / l.speed_limit END AS free_flow_min
       FROM b LEFT JOIN lim l ON l.segment_id = b.segment_id AND l.f <= b.ts AND (l.u IS NULL OR b.ts < l.u))
 SELECT *, travel_time_min / free_flow_min AS travel_time_index FROM j"""
+
