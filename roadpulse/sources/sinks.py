@@ -116,17 +116,18 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     """
     existing = try_read(spark, path)
     if existing is None:
-        merged = updates
-    else:
-        # NULL partition values and keys match themselves (null-safe joins), so
-        # the default partition is merged like any other.
-        touched = updates.select(F.col(partition_col).alias("_p")).distinct()
-        current = existing.join(touched, existing[partition_col].eqNullSafe(touched["_p"]), "left_semi")
-        upd_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & current[k].eqNullSafe(upd_keys[f"_k_{k}"])
-        merged = current.join(upd_keys, cond, "left_anti").unionByName(updates)
+        # Nothing to merge with and nothing read from the target: write it directly.
+        _dynamic(updates, path, [partition_col])
+        return
+    # NULL partition values and keys match themselves (null-safe joins), so the
+    # default partition is merged like any other.
+    touched = updates.select(F.col(partition_col).alias("_p")).distinct()
+    current = existing.join(touched, existing[partition_col].eqNullSafe(touched["_p"]), "left_semi")
+    upd_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & current[k].eqNullSafe(upd_keys[f"_k_{k}"])
+    merged = current.join(upd_keys, cond, "left_anti").unionByName(updates)
     stage = f"{staging_root}/_upsert-{uuid.uuid4().hex[:12]}"
     _dynamic(merged, stage, [partition_col])
     _dynamic(spark.read.parquet(stage), path, [partition_col])
