@@ -33,15 +33,17 @@ def minute_congestion(spark: SparkSession, root: str) -> DataFrame:
 def minute_congestion_job(spark: SparkSession, root: str) -> DataFrame:
     """The per-minute congestion mart, written by month and read back."""
     out = new_work_dir(spark, "congestion_mart")
-    sinks.write_monthly(minute_congestion(spark, root), out, "ts", ["segment_id", "ts"])
-    return spark.read.parquet(out).select(*CONGESTION_COLUMNS)
+    mart = minute_congestion(spark, root)
+    sinks.write_monthly(mart, out, "ts", ["segment_id", "ts"])
+    return sinks.read_back(spark, out, mart.schema).select(*CONGESTION_COLUMNS)
 
 
 def write_monthly_mart_job(spark: SparkSession, root: str) -> DataFrame:
     """The congestion mart written into month folders and read back with its month."""
     out = new_work_dir(spark, "congestion_mart")
-    sinks.write_monthly(minute_congestion(spark, root).drop("update_time"), out, "ts", ["segment_id", "ts"])
-    df = spark.read.parquet(out)
+    mart = minute_congestion(spark, root).drop("update_time")
+    sinks.write_monthly(mart, out, "ts", ["segment_id", "ts"])
+    df = sinks.read_back(spark, out, mart.withColumn("month", sinks.month_of("ts")).schema)
     return df.select("segment_id", "ts", "avg_speed", "intensity", "congestion_level",
                      F.col("month").cast("string").alias("month"))
 
@@ -136,7 +138,8 @@ def refresh_gold_marts(spark: SparkSession, root: str, warehouse: str, as_of=ACT
         sinks.write_monthly(df, path, ts, sort_by)
         # Counted from the written files: range partitioning samples its input
         # in a separate pass, so an observation during the write would count twice.
-        report.append((name, spark.read.parquet(path).count(), path))
+        written = sinks.try_read(spark, path)  # an empty mart leaves no files
+        report.append((name, 0 if written is None else written.count(), path))
     return spark.createDataFrame(report, "mart string, rows long, path string")
 
 

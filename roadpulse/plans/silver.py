@@ -102,13 +102,16 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
 def silver_build_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver detections, written by month and read back."""
     out = new_work_dir(spark, "silver")
-    write_silver(silver(spark, root), out)
-    return spark.read.parquet(out).select(*SILVER_COLUMNS)
+    rows = silver(spark, root)
+    write_silver(rows, out)
+    return sinks.read_back(spark, out, rows.schema).select(*SILVER_COLUMNS)
 
 
 def apply_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Silver detections after the 180-day retention as of 2026-09-26 UTC."""
     out = new_work_dir(spark, "silver")
-    write_silver(silver(spark, root), out)
-    expire_silver(spark, out, F.lit(RETENTION_AS_OF).cast("timestamp"))
-    return spark.read.parquet(out).select(*SILVER_COLUMNS)
+    rows = silver(spark, root)
+    write_silver(rows, out)
+    if sinks.try_read(spark, out) is not None:
+        expire_silver(spark, out, F.lit(RETENTION_AS_OF).cast("timestamp"))
+    return sinks.read_back(spark, out, rows.schema).select(*SILVER_COLUMNS)

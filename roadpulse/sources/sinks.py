@@ -47,6 +47,15 @@ def append_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence
     return int(obs.get["rows"])
 
 
+def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table written at ``path``, or no rows of ``schema`` when the write had none.
+
+    A partitioned write of zero rows leaves no files to read a schema from.
+    """
+    df = try_read(spark, path)
+    return spark.createDataFrame([], schema) if df is None else df
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batches of an appended table, without the batch column."""
     df = try_read(spark, path)

@@ -87,7 +87,8 @@ class CongestionStream:
         return _start(w, trigger)
 
     def mart(self) -> DataFrame:
-        df = store.read_mart(self.spark, self.mart_path)
+        df = store.read_mart(self.spark, self.mart_path, "segment_id long, ts timestamp, avg_speed double, "
+                             "intensity long, congestion_level int, update_time timestamp")
         return df.select("segment_id", "ts", "avg_speed", "intensity", "congestion_level", "update_time")
 
 
@@ -113,7 +114,8 @@ class ProximityStream(CongestionStream):
         store.replace_hours(marts.dangerous_proximity(winners), self.mart_path, out_hours)
 
     def mart(self) -> DataFrame:
-        df = store.read_mart(self.spark, self.mart_path)
+        df = store.read_mart(self.spark, self.mart_path, "segment_id long, ts timestamp, direction string, "
+                             "proximity_events_5min long")
         return df.select("segment_id", "ts", "direction", "proximity_events_5min")
 
 
@@ -171,4 +173,9 @@ class QualityStream:
         return _start(w, trigger)
 
     def log(self) -> DataFrame:
-        return sinks.read_batches(self.spark, f"{self.root}/log").select(*self.LOG_COLUMNS)
+        df = sinks.read_batches(self.spark, f"{self.root}/log")
+        if df is None:
+            return self.spark.createDataFrame(
+                [], "id long, pipeline string, check_name string, timestamp timestamp, passed boolean, "
+                    "details string, camera_id long, object_id string, severity int")
+        return df.select(*self.LOG_COLUMNS)

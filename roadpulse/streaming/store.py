@@ -79,6 +79,7 @@ def replace_hours(df: DataFrame, path: str, hours: list[str], ts: str = "ts") ->
     tagged.unpersist()
 
 
-def read_mart(spark: SparkSession, path: str) -> DataFrame | None:
+def read_mart(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The mart at ``path`` without its partition column; no rows of ``schema`` if never written."""
     df = sinks.try_read(spark, path)
-    return None if df is None else df.drop(HOUR_COL)
+    return spark.createDataFrame([], schema) if df is None else df.drop(HOUR_COL)

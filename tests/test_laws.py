@@ -82,3 +82,15 @@ def test_congestion_rows_unique_per_repeat_key(spark, data_root):
     rows = marts.congestion_rows(t.detections(), history.camera_history(t.camera_changes()))
     keyed = marts.repeat_key(rows)
     assert keyed.groupBy("_k_cam", "_k_obj", "_k_ts", "_k_id").count().filter("count > 1").count() == 0
+
+
+def test_gold_refresh_writes_every_mart(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    report = {r["mart"]: r for r in gold.refresh_gold_marts(spark, root, tempfile.mkdtemp(prefix="rp-gold-")).collect()}
+    assert set(report) == {"congestion", "historical_trends", "flow_structure", "heavy_truck_hours",
+                           "dangerous_proximity", "forecast", "prescriptive_actions"}
+    assert report["congestion"]["rows"] == gold.minute_congestion(spark, root).count()
+    assert report["flow_structure"]["rows"] == gold.flow_structure_job(spark, root).count()
+    assert report["dangerous_proximity"]["rows"] == gold.dangerous_proximity_job(spark, root).count()
+    written = spark.read.parquet(report["congestion"]["path"])
+    assert "month" in written.columns and written.count() == report["congestion"]["rows"]
