@@ -12,13 +12,14 @@ from __future__ import annotations
 import math
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.texts import map_rows, stored
+from roadpulse.llm.texts import map_rows, powers, stored
 
 #: Characters of one chunk.
 CHUNK = 50_000
@@ -31,6 +32,22 @@ OWN_MARK = "\ud800"
 NEVER = -math.inf
 
 
+#: Words up to this length are segmented together.
+SHORT = 32
+SLOTS = 1 << 20
+
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_POWERS = powers(_FACTOR, 256)
+
+
+def _rolling(codes: np.ndarray) -> np.ndarray:
+    """Hashes of the first characters of each row, for every count from one."""
+    out = codes + np.uint64(1)
+    for at in range(1, codes.shape[1]):
+        out[:, at] += out[:, at - 1] * _FACTOR
+    return out
+
+
 class Pieces:
     """The vocabulary of a SentencePiece model and the best segmentation with it.
 
@@ -58,6 +75,60 @@ class Pieces:
         inner = "" if any("\n" in p for p in self.scores) else "\n"
         self.words = re.compile(f"{SPACE}*[^{SPACE}{inner}]+|{SPACE}+|\n")
         self.known: dict[str, tuple[int, ...]] = {}
+        self._index()
+
+    def _index(self) -> None:
+        """Tables that find pieces by the hash of their characters."""
+        pieces = list(self.scores)
+        self.hashes = np.array([_rolling(np.array([[ord(c) for c in p]], np.uint64))[0, -1] for p in pieces])
+        self.gains = np.array([self.scores[p][0] for p in pieces] + [NEVER])
+        self.slots = np.full((2, SLOTS), len(pieces), np.int32)
+        first = self._slot(self.hashes, 0)
+        self.slots[0, first] = np.arange(len(pieces))
+        left = np.flatnonzero(self.slots[0, first] != np.arange(len(pieces)))
+        second = self._slot(self.hashes[left], 1)
+        self.slots[1, second] = left
+        if (self.slots[1, second] != left).any():
+            raise ValueError("two pieces share both of their slots")
+
+    @staticmethod
+    def _slot(hashes: np.ndarray, table: int) -> np.ndarray:
+        return ((hashes * np.uint64((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)[table])) >> np.uint64(64 - SLOTS.bit_length() + 1)).astype(np.int64)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each piece, or the number of pieces where there is none."""
+        known = np.append(self.hashes, np.uint64(0))
+        first = self.slots[0, self._slot(hashes, 0)]
+        second = self.slots[1, self._slot(hashes, 1)]
+        return np.where(known[first] == hashes, first, np.where(known[second] == hashes, second, len(self.hashes)))
+
+    def learn(self, words: list[str]) -> None:
+        """Find the pieces of many short words at once, one place of all words after the other."""
+        words = sorted(words, key=len, reverse=True)
+        sizes = np.array([len(w) for w in words])
+        longest = int(sizes[0])
+        codes = np.zeros((len(words), longest), np.uint64)
+        codes[np.arange(longest) < sizes[:, None]] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        sums = np.concatenate((np.zeros((len(words), 1), np.uint64), _rolling(codes)), axis=1).T.copy()
+        score = np.full((longest + 1, len(words)), NEVER)
+        score[0] = 0.0
+        taken = np.zeros((longest + 1, len(words)), np.int8)
+        for at in range(longest):
+            for length in range(1, min(self.longest, longest - at) + 1):
+                n = np.searchsorted(-sizes, -(at + length), side="right")  # words that reach so far
+                gain = self.gains[self._find(sums[at + length, :n] - sums[at, :n] * _POWERS[length])]
+                if length == 1:
+                    gain[gain == NEVER] = self.spelled
+                total = score[at, :n] + gain
+                better = total > score[at + length, :n]
+                score[at + length, :n][better] = total[better]
+                taken[at + length, :n][better] = length
+        for word, end, steps in zip(words, sizes.tolist(), taken.T.tolist()):
+            cuts = [end]
+            while end:
+                end -= steps[end]
+                cuts.append(end)
+            self.known[word] = tuple(self.ids(word, cuts[::-1]))
 
     def steps(self, text: str, at: int):
         """Pieces that start at a place: (length, score). A character without a piece is spelled in bytes."""
@@ -92,17 +163,19 @@ class Pieces:
             out += [found[1]] if found else [self.byte[b] for b in piece.replace(OWN_MARK, SPACE).encode()]
         return out
 
-    def encode(self, marked: str) -> list[int]:
-        """Ids of a marked text, word by word."""
-        known, out = self.known, []
+    def encode(self, marked: list[str]) -> list[list[int]]:
+        """Ids of marked texts, word by word."""
+        known = self.known
         if len(known) > REMEMBERED:
             known.clear()
-        for word in self.words.findall(marked):
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = tuple(self.ids(word, self.best(word)[1]))
-            out += ids
-        return out
+        split = [self.words.findall(text) for text in marked]
+        if new := set(chain.from_iterable(split)).difference(known):
+            if short := [w for w in new if len(w) <= SHORT]:
+                self.learn(short)
+            for word in new:
+                if len(word) > SHORT:
+                    known[word] = tuple(self.ids(word, self.best(word)[1]))
+        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:
         table = self.bytes
@@ -216,7 +289,7 @@ def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
         pieces = load_pieces(model)
 
         def encode(part: dict) -> dict:
-            ids = [np.array(pieces.encode(_marked(t)), np.int32) for t in part["text"]]
+            ids = [np.array(i, np.int32) for i in pieces.encode([_marked(t) for t in part["text"]])]
             ends = np.concatenate(([0], np.cumsum([len(i) for i in ids])))
             flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
             return {"doc_id": part["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)}

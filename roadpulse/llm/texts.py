@@ -102,7 +102,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out, dtype=np.uint64)
@@ -113,7 +113,7 @@ class WordHasher:
 
     def __init__(self, translation: bytes | None = None):
         self.translation = translation
-        self.up = self.down = _powers(_BASE, 1)
+        self.up = self.down = powers(_BASE, 1)
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words in order, and where each text's words start (one more than texts)."""
@@ -123,7 +123,7 @@ class WordHasher:
             joined = joined.translate(self.translation)
         data = np.frombuffer(joined, dtype=np.uint8)
         if len(data) > len(self.up):
-            self.up, self.down = _powers(_BASE, 2 * len(data)), _powers(_INVERSE, 2 * len(data))
+            self.up, self.down = powers(_BASE, 2 * len(data)), powers(_INVERSE, 2 * len(data))
         inside = np.concatenate(([False], ~_IS_SPACE[data]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
@@ -148,5 +148,5 @@ def span_hashes(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     lengths = np.diff(firsts)
     place = np.arange(firsts[-1]) - np.repeat(firsts[:-1], lengths)
     sums = np.zeros(len(place) + 1, np.uint64)
-    np.cumsum(hashes[: len(place)] * _powers(_BASE, 1 + int(lengths.max(initial=0)))[place], out=sums[1:])
+    np.cumsum(hashes[: len(place)] * powers(_BASE, 1 + int(lengths.max(initial=0)))[place], out=sums[1:])
     return mix(sums[firsts[1:]] - sums[firsts[:-1]])

@@ -84,5 +84,5 @@ def test_pieces_are_those_of_a_unigram_model():
     other = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     total = lambda ids: sum(pieces.scores[other.id_to_piece(i)][0] for i in ids)
     for text in ("Hello world", "the cat sat on the mat", "internationalisation of thththon ereand", "x" * 50):
-        mine = pieces.encode("▁" + text.replace(" ", "▁"))
+        mine = pieces.encode(["▁" + text.replace(" ", "▁")])[0]
         assert total(mine) == pytest.approx(total(other.encode(text)), rel=1e-5)
