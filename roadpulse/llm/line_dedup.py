@@ -29,26 +29,25 @@ def _entry(length: Column, segment: int, text: Column) -> Column:
     return F.xxhash64(length, F.lit(segment), text)
 
 
-def _index_entries(line: Column, edits: int) -> Column:
-    length = F.length(line)
+def _index_entries(line: Column, length: Column, edits: int) -> Column:
     return F.array(*[_entry(length, i, F.substring(line, at + 1, size)) for i, (at, size) in enumerate(_segments(length, edits))])
 
 
-def _probes(line: Column, edits: int) -> Column:
+def _probes(line: Column, length: Column, edits: int) -> Column:
     """Index entries of lines up to ``edits`` shorter that a line can resemble.
 
     Segment i of the other line can have moved by i places counted from the
     left, and by edits - i counted from the right; only places that both allow
     are looked up.
     """
-    length, found = F.length(line), []
+    found = []
     for shorter in range(edits + 1):
         other = length - shorter
         for i, (at, size) in enumerate(_segments(other, edits)):
             for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 inside = (at + moved >= 0) & (at + moved + size <= length)
                 found.append(F.when(inside, _entry(other, i, F.substring(line, at + moved + 1, size))))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    return F.array(*found)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -79,9 +78,9 @@ def find_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_length: int
     place = F.struct("doc_id", "number")
     again = small_side(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), "equal-lines")
 
-    long = _first_lines(lines, again).where(F.length("line") >= min_length)
-    index = long.select("hash", F.explode(_index_entries(F.col("line"), edits)).alias("entry"))
-    probes = long.select(F.col("hash").alias("other"), F.explode(_probes(F.col("line"), edits)).alias("entry"))
+    long = _first_lines(lines, again).withColumn("length", F.length("line")).where(F.col("length") >= min_length)
+    index = long.select("hash", F.explode(_index_entries(F.col("line"), F.col("length"), edits)).alias("entry"))
+    probes = long.select(F.col("hash").alias("other"), F.explode(_probes(F.col("line"), F.col("length"), edits)).alias("entry")).where("entry is not null")
     met = stored(index.join(probes, "entry").where("hash <> other").select("hash", "other").distinct(), "similar-lines")
     wanted = small_side(met.select("hash").union(met.select("other")).distinct(), "lines-to-compare")
     texts = stored(_first_lines(lines.join(wanted, "hash", "left_semi"), again).select("hash", place.alias("place"), "line"), "line-texts")
