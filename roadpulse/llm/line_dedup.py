@@ -79,8 +79,9 @@ def find_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_length: int
     again = small_side(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), "equal-lines")
 
     long = _first_lines(lines, again).withColumn("length", F.length("line")).where(F.col("length") >= min_length)
-    index = long.select("hash", F.explode(_index_entries(F.col("line"), F.col("length"), edits)).alias("entry"))
-    probes = long.select(F.col("hash").alias("other"), F.explode(_probes(F.col("line"), F.col("length"), edits)).alias("entry")).where("entry is not null")
+    index = long.select("hash", _index_entries(F.col("line"), F.col("length"), edits).alias("entries")).select("hash", F.explode("entries").alias("entry"))
+    probes = long.select(F.col("hash").alias("other"), _probes(F.col("line"), F.col("length"), edits).alias("entries")).select(
+        "other", F.explode("entries").alias("entry")).where("entry is not null")
     met = stored(index.join(probes, "entry").where("hash <> other").select("hash", "other").distinct(), "similar-lines")
     wanted = small_side(met.select("hash").union(met.select("other")).distinct(), "lines-to-compare")
     texts = stored(_first_lines(lines.join(wanted, "hash", "left_semi"), again).select("hash", place.alias("place"), "line"), "line-texts")
