@@ -12,11 +12,11 @@ CONGESTION_BANDS = [(60, 0), (40, 1), (20, 2), (10, 3)]
 # Traffic status bands shown to road users: lower speed bound in km/h, status,
 # display colour and advice. Slower than 20 km/h is a jam.
 STATUS_BANDS = [
-    (60, "free", "green", "Roads are clear, go ahead."),
-    (40, "moderate", "orange", "Small delays are possible."),
-    (20, "dense", "orange", "Heavy traffic, leave early."),
+    (60, "free", "green", "No delays on this segment."),
+    (40, "moderate", "orange", "Allow a few extra minutes."),
+    (20, "dense", "orange", "Expect slow traffic; another route may be quicker."),
 ]
-JAM_STATUS = ("jam", "red", "Traffic jam, postpone the trip if you can.")
+JAM_STATUS = ("jam", "red", "Traffic is at a standstill; avoid this segment.")
 
 # Weather types the forecasting model knows, with their numeric codes.
 WEATHER_CODES = {"clear": 0, "cloudy": 1, "rain": 2, "fog": 3}

@@ -20,10 +20,11 @@ def pack_payload(confidence: Column | str, bbox: Column | str) -> Column:
 
 
 def _valid_object(raw: Column) -> Column:
-    # A JSON object parses to a non-NULL map of raw values; invalid text, arrays
-    # and scalars do not.
-    parsed = F.from_json(raw, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
-    return parsed.isNotNull()
+    # The parser stops after the first value, so anything behind it only shows
+    # inside an array, which must then hold this one object.
+    parsed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    one = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY<OBJECT") & one, F.lit(False))
 
 
 def unpack_payload(raw: Column | str) -> Column:
@@ -35,7 +36,7 @@ def unpack_payload(raw: Column | str) -> Column:
     r = F.col(raw) if isinstance(raw, str) else raw
     ok = F.when(r.isNull(), F.lit(None).cast("boolean")).otherwise(_valid_object(r))
     # Fields of the wrong JSON kind parse to NULL on their own (partial results).
-    parsed = F.from_json(r, PAYLOAD)
+    parsed = F.from_json(r, PAYLOAD, {"allowNonNumericNumbers": "false"})
     return F.struct(
         F.when(ok, parsed["confidence"]).alias("confidence"),
         F.when(ok, parsed["bbox"]).alias("bbox"),

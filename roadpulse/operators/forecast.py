@@ -24,7 +24,7 @@ HELD = ["temperature", "precipitation", "intensity_30min", "cars", "trucks", "bu
 LABEL = "avg_speed"
 TREES = 100
 SEED = 42
-MAX_DEPTH = 8
+MAX_DEPTH = 10
 TEST_SHARE = 0.2
 HORIZONS = (30, 60, 120)
 

@@ -90,6 +90,9 @@ ASSIGN_SURROGATE_IDS_SQL = """
 SELECT row_number() OVER (ORDER BY arrival_ts, detection_id) AS id, detection_id, arrival_ts::TIMESTAMP AS arrival_ts
 FROM detections"""
 
+RAW_DETECTIONS_SQL = """
+SELECT * REPLACE (ts::TIMESTAMP AS ts, arrival_ts::TIMESTAMP AS arrival_ts) FROM detections"""
+
 APPEND_RAW_BATCH_SQL = "SELECT count(*) AS rows_appended FROM detections"
 
 ARRIVAL_LAG_COUNTS_SQL = """

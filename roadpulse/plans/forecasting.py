@@ -22,9 +22,9 @@ from roadpulse.sources.tables import Tables
 _MODELS: dict[tuple, tuple[str, PipelineModel]] = {}
 
 
-def model_version(root: str, trees: int = fc.TREES, seed: int = fc.SEED, depth: int = fc.MAX_DEPTH) -> str:
-    """A stable name for the model trained on ``root`` with these parameters."""
-    digest = hashlib.sha1(f"{root}|{trees}|{seed}|{depth}".encode()).hexdigest()[:10]
+def model_version(content: str, trees: int = fc.TREES, seed: int = fc.SEED, depth: int = fc.MAX_DEPTH) -> str:
+    """A stable name for the model trained on rows with this content and these parameters."""
+    digest = hashlib.sha1(f"{content}|{trees}|{seed}|{depth}".encode()).hexdigest()[:10]
     return f"speed-rf-t{trees}-d{depth}-s{seed}-{digest}"
 
 
@@ -37,13 +37,20 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trained(spark: SparkSession, root: str) -> tuple[str, PipelineModel]:
-    """(version, model) fitted on the training split of the series; trained once per process."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    """(version, model) fitted on the training split of the series; trained once per process and content.
+
+    Rows are laid out by their keys before fitting, so that neither the files'
+    order nor the partitioning changes the trees.
+    """
+    rows = split_rows(spark, root).filter(~F.col("is_test")).drop("is_test")
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+    key = (spark.sparkContext.applicationId, tuple(content))
     if key not in _MODELS:
-        rows = split_rows(spark, root).filter(~F.col("is_test")).drop("is_test").persist()
+        parts = 8 + content[0] // 1_000_000
+        rows = rows.repartition(parts, "segment_id", "timestamp").sortWithinPartitions("segment_id", "timestamp").persist()
         model = fc.train(rows)
         rows.unpersist()
-        version = model_version(root)
+        version = model_version(str(tuple(content)))
         model.write().overwrite().save(f"{shared_root(spark)}/roadpulse-models/{version}")
         _MODELS[key] = (version, model)
     return _MODELS[key]

@@ -17,15 +17,16 @@ def bronze_stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the detection table into bronze Parquet and read bronze back."""
     t = Tables(spark, root)
     work = new_work_dir(spark, "bronze_stream")
-    q = jobs.ingest_bronze(jobs.detection_stream(spark, t.path("detections")), f"{work}/bronze",
+    q = jobs.ingest_bronze(jobs.raw_detection_stream(spark, t.path("detections")), f"{work}/bronze",
                            f"{work}/_checkpoint")
     q.awaitTermination()
     return spark.read.schema(schemas.DETECTIONS).parquet(f"{work}/bronze")
 
 
 def _consumed(source: dict) -> bool:
-    # Sources without a rate limit (the file source here) report no latest
-    # offset: their one batch took everything listed when it started.
+    # The file source reports no latest offset; an unlimited batch took every
+    # file listed when it started. Streams with a file limit must not be
+    # stopped by this rule: wait for them with processAllAvailable.
     latest = source.get("latestOffset")
     return latest in (None, "None") or source.get("endOffset") == latest
 

@@ -25,9 +25,14 @@ from roadpulse.streaming import store
 DETECTION_COLUMNS = [f.name for f in schemas.DETECTIONS.fields]
 
 
+def raw_detection_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Detections as they were delivered, read as a file stream."""
+    return sinks.read_file_stream(spark, path, schemas.DETECTIONS, max_files)
+
+
 def detection_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """Detections read as a file stream with the declared schema (NaN measures as NULL)."""
-    raw = sinks.read_file_stream(spark, path, schemas.DETECTIONS, max_files)
+    raw = raw_detection_stream(spark, path, max_files)
     return raw.select(*[nan_to_null(c) if c in ("speed", "confidence", "weather_temp") else F.col(c)
                         for c in DETECTION_COLUMNS])
 
@@ -144,7 +149,8 @@ class QualityStream:
         keys = ["camera_id", "object_id", "ts"]
         mine = flagged.filter(quality.tracked()).select(*keys, "_key_hour").distinct()
         hours = [r[0] for r in mine.select("_key_hour").distinct().collect()]
-        seen = store.read_hours(spark, f"{self.root}/seen", hours)
+        # A batch that is processed again must not find its own keys.
+        seen = store.read_hours(spark, f"{self.root}/seen", hours, before=batch_id)
         if seen is not None:
             newest = batch.agg(F.max("ts")).first()[0]
             if newest is not None:
@@ -162,8 +168,8 @@ class QualityStream:
         checked = flagged.withColumn("issues", issues).withColumn("passed", F.size("issues") == 0) \
             .withColumn("details", F.when(F.col("passed"), F.lit("all_checks_passed")).otherwise(F.array_join("issues", "; ")))
         log = quality.quality_log(checked)
-        # Unique across batches: the batch id above the per-batch row id (< 2^44).
-        log = log.select((F.lit(int(batch_id)) * F.lit(1 << 44) + F.monotonically_increasing_id()).alias("id"), *log.columns)
+        # A hash of the batch and the row's number in it, so that no count of batches or partitions runs out of ids.
+        log = log.select(F.xxhash64(F.lit(int(batch_id)), F.monotonically_increasing_id()).alias("id"), *log.columns)
         sinks.append_batch(log, f"{self.root}/log", str(batch_id))
         store.append(mine.drop("_key_hour"), f"{self.root}/seen", batch_id)
         flagged.unpersist()

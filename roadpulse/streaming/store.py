@@ -30,9 +30,10 @@ def event_hour(ts: str = "ts"):
 def append(df: DataFrame, path: str, batch_id: int, ts: str = "ts") -> list[str]:
     """Store ``df`` under (event hour, batch); returns the event hours written."""
     # Clustering by hour first gives one file per hour and batch instead of one
-    # per hour and task, which keeps the later per-hour reads cheap.
+    # per hour and task, which keeps the later per-hour reads cheap. Hours with
+    # more rows than a task should write are split.
     tagged = df.withColumn(HOUR_COL, event_hour(ts)).withColumn(BATCH_COL, F.lit(int(batch_id)))
-    tagged = tagged.repartition(HOUR_COL).persist()
+    tagged = tagged.hint("rebalance", HOUR_COL).persist()
     hours = [r[0] for r in tagged.select(HOUR_COL).distinct().collect()]  # bounded by the batch's time span
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_COL, BATCH_COL).parquet(path))
@@ -40,11 +41,13 @@ def append(df: DataFrame, path: str, batch_id: int, ts: str = "ts") -> list[str]
     return hours
 
 
-def read_hours(spark: SparkSession, path: str, hours: Iterable[str]) -> DataFrame | None:
-    """Stored rows of the given event hours (partition pruning keeps the scan to them)."""
+def read_hours(spark: SparkSession, path: str, hours: Iterable[str], before: int | None = None) -> DataFrame | None:
+    """Stored rows of the given event hours, optionally of batches before one (pruning keeps the scan to them)."""
     df = sinks.try_read(spark, path)
     if df is None:
         return None
+    if before is not None:
+        df = df.filter(F.col(BATCH_COL) < before)
     return df.filter(F.col(HOUR_COL).cast("string").isin(list(hours))).drop(HOUR_COL, BATCH_COL)
 
 
