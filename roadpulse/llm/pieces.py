@@ -82,6 +82,7 @@ class Pieces:
         pieces = list(self.scores)
         self.hashes = np.array([_rolling(np.array([[ord(c) for c in p]], np.uint64))[0, -1] for p in pieces])
         self.gains = np.array([self.scores[p][0] for p in pieces] + [NEVER])
+        self.numbers = np.array([self.scores[p][1] for p in pieces] + [-1], np.int32)
         self.slots = np.full((2, SLOTS), len(pieces), np.int32)
         first = self._slot(self.hashes, 0)
         self.slots[0, first] = np.arange(len(pieces))
@@ -112,23 +113,28 @@ class Pieces:
         sums = np.concatenate((np.zeros((len(words), 1), np.uint64), _rolling(codes)), axis=1).T.copy()
         score = np.full((longest + 1, len(words)), NEVER)
         score[0] = 0.0
-        taken = np.zeros((longest + 1, len(words)), np.int8)
+        taken, piece = np.zeros((longest + 1, len(words)), np.int8), np.zeros((longest + 1, len(words)), np.int32)
         for at in range(longest):
             for length in range(1, min(self.longest, longest - at) + 1):
                 n = np.searchsorted(-sizes, -(at + length), side="right")  # words that reach so far
-                gain = self.gains[self._find(sums[at + length, :n] - sums[at, :n] * _POWERS[length])]
+                found = self._find(sums[at + length, :n] - sums[at, :n] * _POWERS[length])
+                gain = self.gains[found]
                 if length == 1:
                     gain[gain == NEVER] = self.spelled
                 total = score[at, :n] + gain
                 better = total > score[at + length, :n]
                 score[at + length, :n][better] = total[better]
                 taken[at + length, :n][better] = length
-        for word, end, steps in zip(words, sizes.tolist(), taken.T.tolist()):
-            cuts = [end]
+                piece[at + length, :n][better] = self.numbers[found[better]]
+        for word, end, steps, ids in zip(words, sizes.tolist(), taken.T.tolist(), piece.T.tolist()):
+            out = []
             while end:
+                if ids[end] >= 0:
+                    out.append(ids[end])
+                else:
+                    out += self.ids(word, [end - 1, end])[::-1]
                 end -= steps[end]
-                cuts.append(end)
-            self.known[word] = tuple(self.ids(word, cuts[::-1]))
+            self.known[word] = tuple(out[::-1])
 
     def steps(self, text: str, at: int):
         """Pieces that start at a place: (length, score). A character without a piece is spelled in bytes."""
@@ -182,19 +188,30 @@ class Pieces:
         return b"".join([table[i] for i in ids]).decode("utf-8", "replace")[1:]
 
     def transfer(self, text: str, length: int) -> np.ndarray:
-        """Best scores from each start to each end of a chunk: rows are characters taken before it, columns characters taken beyond it.
+        """Best scores from each start to each end of a chunk, but for a constant: rows are characters taken before it, columns characters taken beyond it.
 
         ``text`` is the chunk of ``length`` characters and what a last piece may need of the next.
         """
         states = self.longest
-        bounds = [m.start() for m in self.words.finditer(text, 0, length) if m.start() and text[m.start() - 1] != SPACE]
-        if len(bounds) > 1:  # all paths meet where a word starts
-            first, last = bounds[0], bounds[-1]
-            middle = sum(self.best(w)[0] for w in self.words.findall(text[first:last]))
-            head = self._paths(text[:first], first)[:, :1]
-            return head + middle + self._paths(text[last:], length - last)[:1]
+        if meeting := self.word_bounds(text, length):  # what lies between adds the same to all paths
+            first, last = meeting
+            return self._paths(text[:first], first)[:, :1] + self._paths(text[last:], length - last)[:1]
         return self._paths(text, length)[:states]
 
+    def word_bounds(self, text: str, length: int) -> tuple[int, int] | None:
+        """The first and last place in a chunk where a word starts, and so all paths meet."""
+        bounds = [m.start() for m in self.words.finditer(text, 0, length) if m.start() >= self.longest and text[m.start() - 1] != SPACE]
+        return (bounds[0], bounds[-1]) if bounds else None
+
+    def between(self, text: str, start: int, end: int, length: int) -> list[int]:
+        """Ids of a chunk between two places, each part as ``transfer`` saw it."""
+        if meeting := self.word_bounds(text, length):
+            first, last = meeting
+            tail = text[last:]
+            return (self.ids(text, self.best(text, start, first)[1]) + self.encode([text[first:last]])[0]
+                    + self.ids(tail, self.best(tail, 0, end - last)[1]))
+        return self.ids(text, self.best(text, start, end)[1])
+
     def _paths(self, text: str, length: int) -> np.ndarray:
         states = self.longest
         score = np.full((length + states, states), NEVER)
@@ -263,7 +280,7 @@ def _long_texts(docs: DataFrame, model: str, chunk: int) -> DataFrame:
             ids = []
             for text, length, enter, leave in zip(rows["text"], rows["length"], rows["enter"], rows["leave"]):
                 text = text.decode("utf-8", "surrogatepass")
-                ids.append(pieces.ids(text, pieces.best(text, enter, length + leave)[1]) if enter < length + leave else [])
+                ids.append(pieces.between(text, enter, length + leave, length) if enter < length + leave else [])
             return {"row": rows["row"], "doc_id": rows["doc_id"], "chunk": rows["chunk"], "ids": ids}
 
         return encode
