@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from statistics import mean, pstdev
+from statistics import fmean, pstdev
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -111,9 +111,9 @@ def choose_blocks(blocks: list[Block]) -> list[Block]:
     paths: dict[tuple[str, ...], list[Block]] = defaultdict(list)
     for block in blocks:
         paths[block.path].append(block)
-    ratio = {path: mean(len(b.text) - b.linked for b in on) * (1 + mean(len(_PUNCTUATION.findall(b.text)) for b in on)) for path, on in paths.items()}
+    ratio = {path: fmean(len(b.text) - b.linked for b in on) * (1 + fmean(len(_PUNCTUATION.findall(b.text)) for b in on)) for path, on in paths.items()}
     series = [ratio[b.path] for b in blocks]
-    smooth = [mean(series[max(0, i - 2) : i + 3]) for i in range(len(series))]
+    smooth = [fmean(series[max(0, i - 2) : i + 3]) for i in range(len(series))]
     fused = {path: ratio[path] * max(s for b, s in zip(blocks, smooth) if b.path == path) for path in paths} if len(paths) < 50 else {p: r * r for p, r in ratio.items()}
     weight = {path: fused[path] ** 0.5 for path in paths}
     limit = min(pstdev(weight.values()) or max(weight.values()), max(weight.values()))
