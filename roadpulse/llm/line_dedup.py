@@ -16,6 +16,9 @@ from roadpulse.llm.texts import small_side, stored, without_lines
 #: Edits that make no difference, and the length from which they make none.
 MAX_EDITS, MIN_LENGTH = 2, 30
 
+#: How often two lines are halved to find what they have in common at either end.
+HALVINGS = 7
+
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     """Where each segment of a line of a given length starts (from 0), and its length."""
@@ -50,6 +53,24 @@ def _probes(line: Column, length: Column, edits: int) -> Column:
     return F.array(*found)
 
 
+def _differing_middles(pairs: DataFrame) -> DataFrame:
+    """Cut from columns a and b what both begin and end with, but for a small part of their length.
+
+    Their edit distance stays. Halves, quarters and so on are compared, so
+    little is left for the edit distance, whose time grows with the square.
+    """
+    shorter = F.least(F.length("a"), F.length("b"))
+    pairs = pairs.withColumn("start", F.lit(0)).withColumn("end", F.lit(0))
+    for side, room, part in (("start", shorter, lambda text, step: F.substring(text, F.col("start") + 1, step)),
+                             ("end", shorter - F.col("start"), lambda text, step: F.substring(text, -F.col("end") - step, step))):
+        pairs = pairs.withColumn("room", room)
+        for halved in range(1, HALVINGS + 1):
+            step = F.shiftright("room", halved)
+            pairs = pairs.withColumn(side, F.col(side) + F.when(part(F.col("a"), step) == part(F.col("b"), step), step).otherwise(0))
+    middle = lambda text: F.substring(text, F.col("start") + 1, F.length(text) - F.col("start") - F.col("end")).alias(text)
+    return pairs.select(*[middle(c) if c in ("a", "b") else F.col(c) for c in pairs.columns if c not in ("start", "end", "room")])
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, number, hash and text of all lines that aren't blank."""
     lines = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n", -1)).alias("number", "line"))
@@ -86,8 +107,9 @@ def find_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_length: int
     wanted = small_side(met.select("hash").union(met.select("other")).distinct(), "lines-to-compare")
     texts = stored(_first_lines(lines.join(wanted, "hash", "left_semi"), again).select("hash", place.alias("place"), "line"), "line-texts")
     pairs = (met.join(texts, "hash").withColumnsRenamed({"line": "a", "place": "at"}).drop("hash").withColumnRenamed("other", "hash")
-             .join(texts, "hash").where(F.levenshtein("a", "line", edits) >= 0))
-    similar = pairs.select(F.greatest("at", "place").alias("later")).distinct()
+             .join(texts, "hash").select(F.greatest("at", "place").alias("later"), "a", F.col("line").alias("b")))
+    # a condition on the pairs themselves would be computed anew for every cut
+    similar = _differing_middles(pairs).groupBy("later").agg(F.max(F.levenshtein("a", "b", edits)).alias("edits")).where("edits >= 0").select("later")
     similar = similar.join(texts, F.col("later") == F.col("place")).select("hash", F.lit(True).alias("similar"))
 
     marks = small_side(again.join(similar, "hash", "full").select("hash", "first", "similar"), "line-marks")
