@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.bands import floor_time
 from roadpulse.operators.dedupe import keep_extreme
 
 OPEN_END = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
@@ -123,7 +122,3 @@ def attach_weather_asof(df: DataFrame, weather: DataFrame, station: str = "stati
             & (F.col("w_next").isNull() | (F.col(ts) < F.col("w_next"))))
     out = left.join(right, cond, "left").drop("_st", "_bucket", "_qbucket", "w_next")
     return out.withColumnRenamed("w_ts", "weather_ts")
-
-
-def bucket_start(ts: str, seconds: int):
-    return floor_time(ts, seconds)

@@ -17,14 +17,6 @@ MAX_AHEAD_S = 5
 MAX_SPEED = 180
 MIN_CONFIDENCE = 0.3
 
-# Issue names in check order, as they appear before the colon in a detail.
-ISSUE_TYPES = ["timestamp_lag", "timestamp_future", "negative_speed", "excessive_speed",
-               "duplicate_detection", "invalid_vehicle_type", "low_confidence"]
-
-# Issues that keep a row out of the aggregates; repeats are removed separately.
-GATING_ISSUES = ["timestamp_lag", "timestamp_future", "negative_speed", "excessive_speed",
-                 "invalid_vehicle_type", "low_confidence"]
-
 PIPELINE = "streaming_processor"
 CHECK_NAME = "comprehensive_quality"
 

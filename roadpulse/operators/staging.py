@@ -165,8 +165,3 @@ def hourly_traffic(enriched: DataFrame, updated_at: Column | None = None) -> Dat
         "primary_vehicle_type",
         (updated_at if updated_at is not None else F.current_timestamp()).alias("updated_at"),
     )
-
-
-def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Target rows whose key has no update, plus every update row."""
-    return target.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)

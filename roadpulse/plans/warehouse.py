@@ -14,8 +14,6 @@ replaces its own partial output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -241,6 +239,3 @@ def batch_etl_run_job(spark: SparkSession, root: str) -> DataFrame:
     etl = BatchEtl(spark, new_work_dir(spark, "warehouse"), t.camera_changes(), t.weather())
     etl.run(t.path("staging_detections"))
     return etl.mart()
-
-
-UPSERT_CUTOFF = dt.datetime(2026, 3, 30, tzinfo=dt.timezone.utc)
