@@ -1,9 +1,9 @@
 """Removing lines that an earlier document, or the same one, has already, exactly or but for a few characters.
 
-A line is split into one segment more than the edits allowed, so a similar line
-holds at least one segment unchanged and almost in its place. Segments are
-indexed by the length of their line; every line looks up its own substrings
-there. Only lines that meet in the index are compared.
+Two edits leave at least one of three segments of a line unchanged, and almost
+in its place. Segments are indexed by a class of line lengths. Lines that share
+one are compared if they also agree in their numbers of each kind of character,
+up to what two edits change.
 """
 
 from __future__ import annotations
@@ -16,41 +16,49 @@ from roadpulse.llm.texts import small_side, stored, without_lines
 #: Edits that make no difference, and the length from which they make none.
 MAX_EDITS, MIN_LENGTH = 2, 30
 
+#: Segments of a line, one more than the edits.
+PARTS = MAX_EDITS + 1
+
+#: Kinds of characters that are counted; a character's code decides.
+KINDS = 8
+
 #: How often two lines are halved to find what they have in common at either end.
 HALVINGS = 7
 
 
-def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
-    """Where each segment of a line of a given length starts (from 0), and its length."""
-    base, longer = F.floor(length / (edits + 1)), F.pmod(length, F.lit(edits + 1))
-    # the last segments take the characters left over
-    extra = lambda i: F.greatest(F.lit(0), longer - (edits + 1 - i))
-    return [(base * i + extra(i), base + F.when(edits + 1 - i <= longer, 1).otherwise(0)) for i in range(edits + 1)]
+def _segment_size(length: Column) -> Column:
+    """A third of a length, rounded down to three binary digits, so that lines of similar length share it."""
+    size = F.floor(length / PARTS).cast("int")
+    digits = F.greatest(F.length(F.bin(size)) - 3, F.lit(0))
+    step = F.pow(F.lit(2), digits).cast("int")
+    return F.floor(size / step).cast("int") * step
 
 
-def _entry(length: Column, segment: int, text: Column) -> Column:
-    return F.xxhash64(length, F.lit(segment), text)
+def _entries(lines: DataFrame, *more: str) -> DataFrame:
+    """Index entries of lines: entry, hash and more columns. Two lines within two edits share an entry.
 
+    If there is an edit in the first and one in the last segment, the middle one
+    has moved by one at most, so it is taken at two places and one character
+    shorter. Otherwise the first or the last segment is unchanged in its place,
+    counted from its end of the line.
+    """
+    line, size = F.col("line"), F.col("size")
+    segments = [F.substring(line, F.lit(1), size), F.right(line, size), *[F.substring(line, size + at, size - 1) for at in (1, 2)]]
+    entries = F.array(*[F.xxhash64(size, F.lit(min(i, 2)), text) for i, text in enumerate(segments)])
+    # the shorter line decides on the size, so each line has those of all shorter ones it can resemble
+    sizes = F.array_distinct(F.array(*[_segment_size(F.length(line) - less) for less in (0, MAX_EDITS)]))
+    return lines.withColumn("size", F.explode(sizes)).select("hash", *more, F.explode(entries).alias("entry"))
 
-def _index_entries(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*[_entry(length, i, F.substring(line, at + 1, size)) for i, (at, size) in enumerate(_segments(length, edits))])
 
+def _counts(line: Column) -> Column:
+    """How many characters of each kind a line has."""
+    kinds = F.transform(F.split(line, ""), lambda c: F.ascii(c) % KINDS)
+    count = lambda kind: F.size(F.filter(kinds, lambda k: k == kind))
+    return F.struct(*[count(kind).alias(f"kind{kind}") for kind in range(KINDS)])
 
-def _probes(line: Column, length: Column, edits: int) -> Column:
-    """Index entries of lines up to ``edits`` shorter that a line can resemble.
 
-    Segment i of the other line can have moved by i places counted from the
-    left, and by edits - i counted from the right; only places that both allow
-    are looked up.
-    """
-    found = []
-    for shorter in range(edits + 1):
-        other = length - shorter
-        for i, (at, size) in enumerate(_segments(other, edits)):
-            for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                inside = (at + moved >= 0) & (at + moved + size <= length)
-                found.append(F.when(inside, _entry(other, i, F.substring(line, at + moved + 1, size))))
-    return F.array(*found)
+def _counts_differ(a: str, b: str) -> Column:
+    return sum((F.abs(F.col(f"{a}.kind{k}") - F.col(f"{b}.kind{k}")) for k in range(KINDS)), F.lit(0))
 
 
 def _differing_middles(pairs: DataFrame) -> DataFrame:
@@ -84,7 +92,7 @@ def _first_lines(lines: DataFrame, again: DataFrame) -> DataFrame:
 
 
 def find_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Lines that repeat an earlier one: doc_id, number (from 0), exact.
+    """Lines that repeat an earlier one: doc_id, number (from 0), exact. At most two edits can be allowed.
 
     Earlier is a smaller doc_id, then a smaller line number. Lines repeat each
     other if they are equal, or if both have at least ``min_length`` characters
@@ -95,17 +103,24 @@ def find_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_length: int
     without a doc_id come first; of rows that share one, the first line stays
     in all of them.
     """
+    if not 0 <= edits <= MAX_EDITS:
+        raise ValueError(f"edits must be from 0 to {MAX_EDITS}, not {edits}")
     lines = _lines(docs)
     place = F.struct("doc_id", "number")
     again = small_side(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"), "equal-lines")
 
-    long = _first_lines(lines, again).withColumn("length", F.length("line")).where(F.col("length") >= min_length)
-    index = long.select("hash", _index_entries(F.col("line"), F.col("length"), edits).alias("entries")).select("hash", F.explode("entries").alias("entry"))
-    probes = long.select(F.col("hash").alias("other"), _probes(F.col("line"), F.col("length"), edits).alias("entries")).select(
-        "other", F.explode("entries").alias("entry")).where("entry is not null")
-    met = stored(index.join(probes, "entry").where("hash <> other").select("hash", "other").distinct(), "similar-lines")
-    wanted = small_side(met.select("hash").union(met.select("other")).distinct(), "lines-to-compare")
-    texts = stored(_first_lines(lines.join(wanted, "hash", "left_semi"), again).select("hash", place.alias("place"), "line"), "line-texts")
+    long = lines.where(F.length("line") >= min_length)
+    entries = _entries(long)
+    shared = small_side(entries.groupBy("entry").agg(F.min("hash").alias("one"), F.max("hash").alias("other")).where("one <> other").select("entry"), "shared-segments")
+    wanted = small_side(entries.join(shared, "entry", "left_semi").select("hash").distinct(), "lines-to-compare")
+    texts = stored(_first_lines(long.join(wanted, "hash", "left_semi"), again).select(
+        "hash", place.alias("place"), "line", _counts(F.col("line")).alias("counts")), "line-texts")
+    entries = _entries(texts, "counts")
+    others = entries.withColumnsRenamed({"hash": "other", "counts": "other_counts"})
+    # an edit replaces one character by another at most, which changes two counts
+    near = (F.col("hash") < F.col("other")) & (_counts_differ("counts", "other_counts") <= 2 * edits)
+    met = entries.join(others, "entry").where(near).select("hash", "other").distinct()
+    texts = texts.drop("counts")
     pairs = (met.join(texts, "hash").withColumnsRenamed({"line": "a", "place": "at"}).drop("hash").withColumnRenamed("other", "hash")
              .join(texts, "hash").select(F.greatest("at", "place").alias("later"), "a", F.col("line").alias("b")))
     # a condition on the pairs themselves would be computed anew for every cut
