@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.texts import map_rows, powers, stored
+from roadpulse.llm.texts import ROWS_AT_ONCE, map_rows, powers, stored
 
 #: Characters of one chunk.
 CHUNK = 50_000
@@ -321,8 +322,15 @@ def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:
     """Turn the ids of ``encode_texts`` back into texts: adds the column text; no ids give an empty text."""
-    def start():
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
-        return lambda rows: rows | {"text": [pieces.decode(ids or []) for ids in rows["ids"]]}
-
-    return map_rows(encoded.select("doc_id", "n_tokens", "ids"), start, "doc_id long, n_tokens long, ids array<int>, text string")
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                # all ids at once: Arrow turns lists of lists into Python objects one number at a time
+                flat = part["ids"].flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(part["ids"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                texts = [pieces.decode(flat[start:end]) for start, end in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])
+
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(decode, "doc_id long, n_tokens long, ids array<int>, text string")
