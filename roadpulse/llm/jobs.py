@@ -16,6 +16,7 @@ from roadpulse.llm.pieces import decode_texts, encode_texts
 from roadpulse.llm.pitman_yor import score_texts
 from roadpulse.llm.quality_rules import judge_quality
 from roadpulse.llm.repeated_passages import remove_repeated_passages
+from roadpulse.llm.secret_scan import describe_secrets
 
 
 def read_table(spark: SparkSession, tables_root: str, name: str) -> DataFrame:
@@ -86,3 +87,8 @@ def text_scores(spark: SparkSession, tables_root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_root: str) -> DataFrame:
     """Quality measures and the verdict for each document."""
     return judge_quality(read_table(spark, tables_root, "documents"))
+
+
+def secret_places(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Where each document has keys and hard-to-guess credentials."""
+    return describe_secrets(read_table(spark, tables_root, "documents"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from roadpulse.session import new_work_dir
 
-#: Rows handled at once inside a task, which bounds a worker's memory.
+#: Rows, and bytes of text, handled at once inside a task, which bounds a worker's memory.
 ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 8_000_000
 
 #: Largest join side sent to every executor.
 BROADCAST_BYTES = 32_000_000
@@ -34,6 +36,21 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each part is small; a text over the limit gets a part of its own."""
+    sizes = np.zeros(batch.num_rows, np.int64)
+    for column in batch.columns:
+        if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+            sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes)
+    at = 0
+    while at < batch.num_rows:
+        fits = int(np.searchsorted(ends, ends[at] - sizes[at] + BYTES_AT_ONCE, "right"))
+        rows = min(max(fits - at, 1), ROWS_AT_ONCE)
+        yield batch.slice(at, rows)
+        at += rows
+
+
 def map_rows(df: DataFrame, start: Callable[[], Callable[[dict], dict]], schema: str) -> DataFrame:
     """Apply a function to slices of rows, given and returned as ``{column: values}``.
 
@@ -45,8 +62,8 @@ def map_rows(df: DataFrame, start: Callable[[], Callable[[dict], dict]], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                out = work(batch.slice(at, ROWS_AT_ONCE).to_pydict())
+            for part in slices(batch):
+                out = work(part.to_pydict())
                 columns = [v if isinstance(v, pa.Array) else pa.array(v, type=t)
                            for v, t in zip((out[n] for n in arrow.names), arrow.types)]
                 yield pa.RecordBatch.from_arrays(columns, schema=arrow)
