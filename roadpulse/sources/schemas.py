@@ -57,6 +57,15 @@ FRAME_BOXES = _schema(
     ("camera_id", _L), ("frame_no", _L), ("ts", _TS), ("boxes", T.ArrayType(BOX)),
 )
 
+DETECTOR_BOXES = _schema(
+    ("camera_id", _L), ("frame_no", _L), ("ts", _TS),
+    ("boxes", T.ArrayType(T.StructType([f for f in BOX.fields if f.name != "track_id"]))),
+)
+
+ACCIDENTS = _schema(
+    ("accident_id", _L), ("segment_id", _L), ("ts", _TS), ("severity", _S), ("cleared_at", _TS), ("reported_at", _TS),
+)
+
 TABLES = {
     "detections": DETECTIONS,
     "staging_detections": STAGING_DETECTIONS,
@@ -66,4 +75,6 @@ TABLES = {
     "traffic_series": TRAFFIC_SERIES,
     "frames": FRAMES,
     "frame_boxes": FRAME_BOXES,
+    "detector_boxes": DETECTOR_BOXES,
+    "accidents": ACCIDENTS,
 }

@@ -108,6 +108,16 @@ def read_frame_boxes(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.FRAME_BOXES, "frame_boxes")
 
 
+def read_detector_boxes(spark: SparkSession, path: str) -> DataFrame:
+    """Output of a detector that doesn't track."""
+    return read_declared(spark, path, schemas.DETECTOR_BOXES, "detector_boxes")
+
+
+def read_accidents(spark: SparkSession, path: str) -> DataFrame:
+    """The accident feed, one row per message."""
+    return read_declared(spark, path, schemas.ACCIDENTS, "accidents")
+
+
 def read_traffic_series(spark: SparkSession, path: str) -> DataFrame:
     """The 30-minute series, one row per (segment_id, timestamp).
 
@@ -155,3 +165,9 @@ class Tables:
 
     def frame_boxes(self) -> DataFrame:
         return read_frame_boxes(self.spark, self.path("frame_boxes"))
+
+    def detector_boxes(self) -> DataFrame:
+        return read_detector_boxes(self.spark, self.path("detector_boxes"))
+
+    def accidents(self) -> DataFrame:
+        return read_accidents(self.spark, self.path("accidents"))
