@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,7 @@ from roadpulse.operators.history import attach_segment
 from roadpulse.sources import schemas, sinks
 from roadpulse.sources.tables import nan_to_null
 from roadpulse.streaming import store
+from roadpulse.streaming.repeats import checked_stream
 
 DETECTION_COLUMNS = [f.name for f in schemas.DETECTIONS.fields]
 
@@ -127,56 +128,51 @@ class ProximityStream(CongestionStream):
 class QualityStream:
     """Appends quality-log rows per micro-batch to ``root/log``.
 
-    Repeats inside a micro-batch follow the batch rule; a tracked key already
-    stored in ``root/seen`` (partitioned by the key's event hour) marks every
-    row of it as a repeat. A micro-batch reads only the key hours it needs, and
-    ignores keys more than ``ttl_days`` behind its newest event time, so the
-    key state expires by event time.
+    A row is a repeat if its key came before, in its own or an earlier
+    micro-batch. Keys are forgotten ``ttl_days`` of event time after they were
+    seen. ``groups_per_hour`` spreads the keys of one event hour; it stays the
+    same for the life of a checkpoint, and a stream with over a million
+    detections an hour wants more than the default.
     """
 
     LOG_COLUMNS = ["id", "pipeline", "check_name", "timestamp", "passed", "details", "camera_id",
                    "object_id", "severity"]
+    #: Bits of a log id that number the rows of a task, and the tasks of a micro-batch; the rest is the batch.
+    ROW_BITS, TASK_BITS = 26, 13
 
-    def __init__(self, spark: SparkSession, root: str, ttl_days: int = 7):
+    def __init__(self, spark: SparkSession, root: str, ttl_days: int = 7, groups_per_hour: int = 4):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ttl_days = ttl_days
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        flagged = quality.flag_repeats(batch).withColumn("_key_hour", store.event_hour("ts"))
-        flagged = flagged.persist()
-        keys = ["camera_id", "object_id", "ts"]
-        mine = flagged.filter(quality.tracked()).select(*keys, "_key_hour").distinct()
-        hours = [r[0] for r in mine.select("_key_hour").distinct().collect()]
-        # A batch that is processed again must not find its own keys.
-        seen = store.read_hours(spark, f"{self.root}/seen", hours, before=batch_id)
-        if seen is not None:
-            newest = batch.agg(F.max("ts")).first()[0]
-            if newest is not None:
-                # Keys older than the TTL behind this batch's newest event are forgotten.
-                seen = seen.filter(F.col("ts").isNull() | (F.col("ts") >= F.lit(newest) - F.expr(f"INTERVAL {self.ttl_days} DAYS")))
-            s = seen.select(*[F.col(k).alias(f"_s_{k}") for k in keys]).distinct().withColumn("_seen", F.lit(True))
-            cond = (F.col("camera_id") == F.col("_s_camera_id")) & (F.col("object_id") == F.col("_s_object_id")) \
-                & F.col("ts").eqNullSafe(F.col("_s_ts"))
-            flagged = flagged.join(s, cond, "left").withColumn(
-                "_repeat", F.col("_repeat") | (quality.tracked() & F.coalesce(F.col("_seen"), F.lit(False)))
-            ).drop(*[f"_s_{k}" for k in keys], "_seen")
-        issues = F.array_compact(F.array(
-            quality.timeliness_issue(), quality.speed_issue(), quality.duplicate_issue(F.col("_repeat")),
-            quality.vehicle_type_issue(), quality.confidence_issue()))
-        checked = flagged.withColumn("issues", issues).withColumn("passed", F.size("issues") == 0) \
-            .withColumn("details", F.when(F.col("passed"), F.lit("all_checks_passed")).otherwise(F.array_join("issues", "; ")))
-        log = quality.quality_log(checked)
-        # A hash of the batch and the row's number in it, so that no count of batches or partitions runs out of ids.
-        log = log.select(F.xxhash64(F.lit(int(batch_id)), F.monotonically_increasing_id()).alias("id"), *log.columns)
-        sinks.append_batch(log, f"{self.root}/log", str(batch_id))
-        store.append(mine.drop("_key_hour"), f"{self.root}/seen", batch_id)
-        flagged.unpersist()
+        self.groups_per_hour = groups_per_hour
+
+    def log_id(self, batch_id: int) -> Column:
+        """An id from the micro-batch, the task and the row in it; no two rows can share one."""
+        number = F.monotonically_increasing_id()
+        task, row = F.shiftright(number, 33), number.bitwiseAND(F.lit(2**33 - 1))
+        fits = (task < 2**self.TASK_BITS) & (row < 2**self.ROW_BITS)
+        batch = F.lit(batch_id * 2 ** (self.ROW_BITS + self.TASK_BITS)).cast("long")
+        return F.when(fits, batch + F.shiftleft(task, self.ROW_BITS) + row).otherwise(
+            F.raise_error(F.lit("too many rows in one micro-batch to number them; limit the files it takes")).cast("long"))
+
+    def process(self, checked: DataFrame, batch_id: int) -> None:
+        repeat = quality.duplicate_issue(F.col("repeat"))
+        details = F.concat_ws("; ", F.nullif("before", F.lit("")), repeat, F.nullif("after", F.lit("")))
+        rows = checked.withColumn("arrival_ts", F.timestamp_micros("arrival_us")).withColumn("passed", details == "").withColumn(
+            "details", F.when(F.col("passed"), F.lit("all_checks_passed")).otherwise(details))
+        log = quality.quality_log(rows)
+        sinks.append_batch(log.select(self.log_id(batch_id).alias("id"), *log.columns), f"{self.root}/log", str(batch_id))
 
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
-        return _start(w, trigger)
+        provider = "spark.sql.streaming.stateStore.providerClass"
+        before = self.spark.conf.get(provider)
+        # Timers need this store. A query keeps the settings it was started with.
+        self.spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        try:
+            checked = checked_stream(stream, self.ttl_days, self.groups_per_hour)
+            return _start(checked.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint"), trigger)
+        finally:
+            self.spark.conf.set(provider, before)
 
     def log(self) -> DataFrame:
         df = sinks.read_batches(self.spark, f"{self.root}/log")

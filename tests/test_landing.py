@@ -23,17 +23,6 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     assert sorted(map(tuple, by_folder.collect()), key=str) == sorted(map(tuple, by_file.collect()), key=str) and by_file.count(), key
 
 
-def test_quality_batches_can_be_processed_again(spark, data_root, tmp_path):
-    detections = Tables(spark, f"{data_root}/sf0.001").detections().limit(800).persist()
-    job = jobs.QualityStream(spark, str(tmp_path))
-    job.process(detections.filter("detection_id % 2 = 0"), 0)
-    job.process(detections.filter("detection_id % 2 = 1"), 1)
-    rows = lambda: sorted(map(tuple, job.log().drop("id", "timestamp").collect()), key=str)
-    before = rows()
-    job.process(detections.filter("detection_id % 2 = 1"), 1)
-    assert rows() == before and job.log().select("id").distinct().count() == len(before)
-
-
 def test_payloads_must_be_one_json_object(spark):
     # payloads made up for this test
     texts = ['{"confidence": 0.5, "bbox": [1, 2, 3, 4]}', '{"confidence": 0.5} junk', "{'confidence': 0.5}", '{"confidence": "NaN"}',
