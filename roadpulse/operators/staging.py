@@ -63,17 +63,36 @@ def validate_speed(df: DataFrame, speed: str = "speed_kmh", lo: int = 0, hi: int
              .withColumn("quality_issues", issues)
 
 
-def clean_staging(staged: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Cleaned detections: repeats removed within each load, speeds validated."""
-    keyed = staged.withColumn("_load", load_start())
-    kept = dedupe_latest(keyed, ["_load", *DEDUPE_KEYS])
+def clean_loads(staged: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """Cleaned detections with the start of their load: repeats removed within each load, speeds validated."""
+    keyed = staged.withColumn("load_start", load_start())
+    kept = dedupe_latest(keyed, ["load_start", *DEDUPE_KEYS])
     return validate_speed(kept).select(
         "detection_id", "camera_id", "vehicle_type", "speed_kmh", "detected_at",
         "is_valid", "quality_issues",
-        (processed_at if processed_at is not None else F.current_timestamp()).alias("processed_at"),
+        (processed_at if processed_at is not None else F.current_timestamp()).alias("processed_at"), "load_start",
     )
 
 
+def clean_staging(staged: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """Cleaned detections: repeats removed within each load, speeds validated."""
+    return clean_loads(staged, processed_at).drop("load_start")
+
+
+def without_earlier_repeats(cleaned: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Newly cleaned rows of loads of which a part was cleaned before.
+
+    Within a load the latest of repeated rows stays. A new row that an earlier
+    cleaned one beats is dropped; one that beats it names it in ``replaces``, with
+    its validity in ``replaces_valid``. Rows with a NULL key repeat nothing.
+    """
+    keys = ["load_start", *DEDUPE_KEYS]
+    best = earlier.groupBy(*keys).agg(F.max(F.struct("detection_id", "is_valid")).alias("_best"))
+    joined = cleaned.join(best, keys, "left")
+    wins = F.col("_best").isNull() | (F.col("detection_id") > F.col("_best.detection_id"))
+    return joined.where(wins).select(*cleaned.columns, F.col("_best.detection_id").alias("replaces"), F.col("_best.is_valid").alias("replaces_valid"))
+
+
 def audit_counts(cleaned: DataFrame) -> DataFrame:
     """One row: duplicate groups (camera, time, type; NULLs group together) and invalid speeds."""
     groups = cleaned.groupBy(*DEDUPE_KEYS).agg(

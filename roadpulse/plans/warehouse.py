@@ -3,7 +3,9 @@
 Staged rows arrive in 15-minute loads. The job cleans each load (repeats are
 removed within a load only), audits everything cleaned so far, enriches valid
 rows with weather and calendar columns and keeps the hourly mart current by
-recomputing only the hours that new rows touch.
+recomputing only the hours that new rows touch. When more of a load arrives
+after a part of it was processed, the load is corrected: a later repeat replaces
+the row kept before, so the mart is the same however the rows were cut.
 
 The incremental job reads the landing table as a file stream with an
 ``availableNow`` trigger: the stream checkpoint records which files were
@@ -14,6 +16,8 @@ replaces its own partial output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,12 +106,25 @@ def hourly_traffic_job(spark: SparkSession, root: str) -> DataFrame:
 # The incremental batch job ------------------------------------------------------------
 
 
+def in_days(column: str, days: list[dt.date | None]) -> Column:
+    """Whether a day is one of the given ones, as a few ranges that partition pruning can use."""
+    known = sorted(d for d in days if d is not None)
+    found = F.col(column).isNull() if None in days else F.lit(False)
+    while known:
+        n = next((i for i, d in enumerate(known) if d - known[0] != dt.timedelta(days=i)), len(known))
+        found = found | F.col(column).between(F.lit(known[0]), F.lit(known[n - 1]))
+        known = known[n:]
+    return found
+
+
 class BatchEtl:
     """The incremental warehouse job over one warehouse folder.
 
     Tables under ``warehouse``: cleaned_detections, quality_audit,
     enriched_detections (appended per micro-batch) and hourly_traffic
     (partitioned by day, upserted). ``_checkpoint`` holds stream progress.
+    Cleaned rows name the earlier row they replace, if any; ``current`` leaves
+    replaced rows out.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str, cameras: DataFrame, weather: DataFrame):
@@ -119,9 +136,24 @@ class BatchEtl:
     def path(self, name: str) -> str:
         return f"{self.wh}/{name}"
 
+    def earlier(self, days: list[dt.date | None], batch_id: int) -> DataFrame | None:
+        """Cleaned rows of the given days from micro-batches before this one."""
+        table = sinks.try_read(self.spark, self.path("cleaned_detections"))
+        return None if table is None else table.filter(in_days("day", days) & (F.col(sinks.BATCH_COL).cast("long") < int(batch_id)))
+
+    def current(self, name: str, days: list[dt.date | None] | None = None) -> DataFrame:
+        """Cleaned or enriched rows, of all or the given days, without those replaced by a later repeat."""
+        pick = F.lit(True) if days is None else in_days("day", days)
+        cleaned_table = self.spark.read.parquet(self.path("cleaned_detections")).filter(pick)
+        replaced = cleaned_table.filter("replaces is not null").select(F.col("replaces").alias("detection_id"))
+        return self.spark.read.parquet(self.path(name)).filter(pick).join(replaced, "detection_id", "left_anti")
+
     def audit(self, mine: DataFrame, batch_id: int, now: Column) -> DataFrame:
         """Audit rows for each load of this micro-batch, without rescanning earlier batches.
 
+        A row that replaces an earlier one adds nothing to its duplicate group, and
+        changes the invalid speeds only if the two differ.
+
         Per duplicate group (camera, time, type; NULLs group together) the state
         table ``_audit_groups`` keeps its row count before and after the batch
         that last touched it, partitioned by day of the group's time, so a
@@ -132,7 +164,7 @@ class BatchEtl:
         spark, b = self.spark, int(batch_id)
         keys = staging.DEDUPE_KEYS
         gk = F.to_json(F.struct(*keys), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
-        rows = mine.withColumn("_gk", gk).withColumn("_day", F.to_date("detected_at"))
+        rows = mine.filter("replaces is null").withColumn("_gk", gk).withColumn("_day", F.to_date("detected_at"))
         per = rows.groupBy("_gk", "_day", "load_start").agg(F.count(F.lit(1)).alias("n"))
         first = per.groupBy("_gk").agg(F.min("load_start").alias("_l1"))
         j = per.join(first, "_gk")
@@ -145,9 +177,7 @@ class BatchEtl:
         days = [r[0] for r in g.select("_day").distinct().collect()]  # days this batch touched
         prior = sinks.try_read(spark, state_path)
         if prior is not None:
-            known = [d for d in days if d is not None]
-            in_days = F.col("_day").isin(known) | (F.col("_day").isNull() if None in days else F.lit(False))
-            prior = prior.filter(in_days).select(
+            prior = prior.filter(in_days("_day", days)).select(
                 "_gk", F.when(F.col(sinks.BATCH_COL) == b, F.col("n_before")).otherwise(F.col("n_after")).alias("_prior"))
             g2 = g.join(prior, "_gk", "left")
         else:
@@ -160,7 +190,8 @@ class BatchEtl:
                           F.lit(b).alias(sinks.BATCH_COL), "_day")
         inc_dup = g2.filter(F.col("_dup_at").isNotNull()).groupBy(F.col("_dup_at").alias("load_start")) \
             .agg(F.count(F.lit(1)).alias("dup"))
-        inc_bad = mine.groupBy("load_start").agg(F.count_if(~F.col("is_valid")).alias("bad"))
+        inc_bad = mine.groupBy("load_start").agg(
+            (F.count_if(~F.col("is_valid")) - F.count_if(~F.col("replaces_valid"))).alias("bad"))
         loads = mine.select("load_start").distinct()
         before = self._totals_before(b)
         w = Window.orderBy("load_start").rowsBetween(Window.unboundedPreceding, 0)
@@ -188,30 +219,31 @@ class BatchEtl:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark, bid = self.spark, str(batch_id)
         now = F.current_timestamp()
-        staged = batch.withColumn("load_start", staging.load_start())
-        kept = staging.clean_staging(staged.drop("load_start"), now)
-        kept = kept.join(staged.select("detection_id", "load_start"), "detection_id")
-        sinks.append_batch(kept, self.path("cleaned_detections"), bid)
+        fresh = staging.clean_loads(batch, now).withColumn("day", F.to_date("detected_at")).persist()
+        days = [r[0] for r in fresh.select("day").distinct().collect()]  # days this batch touched
+        if not days:
+            fresh.unpersist()
+            return
+        earlier = self.earlier(days, batch_id)
+        mine = staging.without_earlier_repeats(fresh, fresh.limit(0) if earlier is None else earlier)
+        sinks.append_batch(mine, self.path("cleaned_detections"), bid, ["day"])
+        fresh.unpersist()
         cleaned_table = spark.read.parquet(self.path("cleaned_detections"))
-        mine = cleaned_table.filter(F.col(sinks.BATCH_COL) == bid).drop(sinks.BATCH_COL)
+        mine = cleaned_table.filter((F.col(sinks.BATCH_COL) == bid) & in_days("day", days)).drop(sinks.BATCH_COL)
         audit = self.audit(mine, batch_id, now)
         sinks.append_batch(audit, self.path("quality_audit"), bid)
         audit.unpersist()
         sinks.append_batch(enrich_valid(mine, self.cameras, self.weather, now).withColumn("day", F.to_date("detected_at")),
                            self.path("enriched_detections"), bid, ["day"])
-        enriched_table = spark.read.parquet(self.path("enriched_detections"))
-        new_enriched = enriched_table.filter(F.col(sinks.BATCH_COL) == bid)
-        touched = new_enriched.filter(F.col("detected_at").isNotNull() & F.col("camera_id").isNotNull()) \
-            .select(F.date_trunc("hour", "detected_at").alias("hour"), "camera_id").distinct().persist()
-        days = [r[0] for r in touched.select(F.to_date("hour")).distinct().collect()]  # days this batch touched
-        if not days:
-            touched.unpersist()
-            return
-        hours = enriched_table.filter(F.col("day").isin(days)).drop(sinks.BATCH_COL, "day") \
+        if not sinks.path_exists(spark, self.path("enriched_detections")):
+            return  # no valid detection so far
+        touched = mine.filter(F.col("detected_at").isNotNull() & F.col("camera_id").isNotNull()) \
+            .select(F.date_trunc("hour", "detected_at").alias("hour"), "camera_id", "day").distinct().persist()
+        hours = self.current("enriched_detections", days).drop(sinks.BATCH_COL, "day") \
             .withColumn("hour", F.date_trunc("hour", "detected_at"))
         affected = hours.join(touched, MART_KEYS, "left_semi").drop("hour")
         updates = staging.hourly_traffic(affected, now).withColumn("day", F.to_date("hour"))
-        sinks.upsert_partitions(spark, self.path("hourly_traffic"), updates, MART_KEYS, "day", self.wh)
+        sinks.upsert_partitions(spark, self.path("hourly_traffic"), updates, MART_KEYS, "day", self.wh, touched)
         touched.unpersist()
 
     def run(self, staging_path: str, schema_check: bool = True) -> None:

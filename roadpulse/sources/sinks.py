@@ -115,30 +115,36 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                      partition_col: str, staging_root: str) -> None:
+                      partition_col: str, staging_root: str, replaced: DataFrame | None = None) -> None:
     """Merge ``updates`` into the table at ``path``, rewriting only touched partitions.
 
     Rows of the touched partitions whose key has no update are kept; update
-    rows replace or add keys. The merged partitions are first written to a
-    staging folder (the target cannot be read and overwritten in one job) and
-    then swapped in with dynamic partition overwrite. Applying the same updates
-    again gives the same table.
+    rows replace or add keys. ``replaced`` names further keys (with their
+    partition) whose rows go if no update has them. Updates are computed once,
+    into a staging folder; so are the merged partitions, since the target cannot
+    be read and overwritten in one job. Applying the same updates again gives
+    the same table.
     """
-    existing = try_read(spark, path)
-    if existing is None:
-        # Nothing to merge with and nothing read from the target: write it directly.
-        _dynamic(updates, path, [partition_col])
-        return
-    # NULL partition values and keys match themselves (null-safe joins), so the
-    # default partition is merged like any other.
-    touched = updates.select(F.col(partition_col).alias("_p")).distinct()
-    current = existing.join(touched, existing[partition_col].eqNullSafe(touched["_p"]), "left_semi")
-    upd_keys = updates.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & current[k].eqNullSafe(upd_keys[f"_k_{k}"])
-    merged = current.join(upd_keys, cond, "left_anti").unionByName(updates)
     stage = f"{staging_root}/_upsert-{uuid.uuid4().hex[:12]}"
-    _dynamic(merged, stage, [partition_col])
-    _dynamic(spark.read.parquet(stage), path, [partition_col])
+    _dynamic(updates, f"{stage}/updates", [partition_col])
+    new = read_back(spark, f"{stage}/updates", updates.schema).select(*updates.columns)
+    existing = try_read(spark, path)
+    if existing is not None:
+        # NULL partition values and keys match themselves (null-safe joins), so the
+        # default partition is merged like any other.
+        gone = new.select(partition_col, *keys) if replaced is None else replaced.select(partition_col, *keys)
+        gone = gone.distinct().select(F.col(partition_col).alias("_p"), *[F.col(k).alias(f"_k_{k}") for k in keys]).persist()
+        current = existing.join(gone.select("_p").distinct(), existing[partition_col].eqNullSafe(F.col("_p")), "left_semi")
+        same = F.lit(True)
+        for k in keys:
+            same = same & current[k].eqNullSafe(F.col(f"_k_{k}"))
+        _dynamic(current.join(gone, same, "left_anti").unionByName(new), f"{stage}/merged", [partition_col])
+        new = read_back(spark, f"{stage}/merged", existing.schema)
+        left = new.select(F.col(partition_col).alias("_left")).distinct()
+        emptied = gone.select("_p").distinct().where("_p is not null").join(left, F.col("_p").eqNullSafe(F.col("_left")), "left_anti").collect()
+        gone.unpersist()
+        for (value,) in emptied:  # overwriting by partition leaves those alone that have no rows any more
+            if path_exists(spark, f"{path}/{partition_col}={value}"):
+                spark.createDataFrame([], existing.drop(partition_col).schema).write.mode("overwrite").parquet(f"{path}/{partition_col}={value}")
+    _dynamic(new, path, [partition_col])
     delete_own(spark, stage)

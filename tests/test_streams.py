@@ -81,7 +81,7 @@ def test_batch_job_audit_over_several_runs(spark, data_root):
         staged.filter((F.col("_r") >= lo) & (F.col("_r") < hi)).drop("_r").coalesce(1).write.mode("append").parquet(src)
         etl.run(src)
     etl.run(src)  # nothing new: nothing changes
-    cleaned = spark.read.parquet(etl.path("cleaned_detections"))
+    cleaned = etl.current("cleaned_detections")
     audit = spark.read.parquet(etl.path("quality_audit")).toPandas()
     loads = sorted(r[0] for r in cleaned.select("load_start").distinct().collect())
     assert len(audit) == 2 * len(loads)
@@ -94,3 +94,31 @@ def test_batch_job_audit_over_several_runs(spark, data_root):
     mart = etl.mart().drop("updated_at")
     want_mart = st.hourly_traffic(warehouse.enriched(spark, root)).drop("updated_at")
     assert mart.exceptAll(want_mart).count() == 0 and want_mart.exceptAll(mart).count() == 0
+
+
+def test_batch_job_gives_one_mart_however_the_rows_are_cut(spark, data_root):
+    from roadpulse.operators import staging as st
+    from roadpulse.plans import warehouse
+    t = Tables(spark, f"{data_root}/odd")
+    etl = warehouse.BatchEtl(spark, tempfile.mkdtemp(prefix="rp-wh-"), t.camera_changes(), t.weather())
+    src = tempfile.mkdtemp(prefix="rp-src-")
+    # Each load is dealt over three runs, later rows of a repeat not always last.
+    for k in (1, 0, 2):
+        t.staging().where(F.pmod(F.xxhash64("detection_id"), F.lit(3)) == k).coalesce(1).write.mode("append").parquet(src)
+        etl.run(src)
+    rows = lambda df, *drop: sorted(map(tuple, df.drop(*drop).collect()), key=str)
+    want = st.clean_loads(t.staging())
+    assert rows(etl.current("cleaned_detections").select(want.columns), "processed_at") == rows(want, "processed_at")
+    assert rows(etl.mart(), "updated_at") == rows(st.hourly_traffic(warehouse.enriched(spark, t.root)), "updated_at")
+    counts = st.audit_counts(want).first()
+    last = spark.read.parquet(etl.path("quality_audit")).where("batch = 2").groupBy("check_name").agg(F.max("issue_count")).collect()
+    assert dict(map(tuple, last)) == {"duplicate_check": counts.duplicate_groups, "speed_validation": counts.invalid_speed_count}
+
+
+def test_hours_without_rows_leave_the_mart(spark, tmp_path):
+    from roadpulse.sources import sinks
+    table = lambda text: spark.sql(f"SELECT * FROM VALUES {text} AS t(k, v, day)")
+    path = str(tmp_path / "mart")
+    sinks.upsert_partitions(spark, path, table("(1, 'a', 'x'), (2, 'b', 'x'), (3, 'c', 'y')"), ["k"], "day", str(tmp_path))
+    sinks.upsert_partitions(spark, path, table("(1, 'A', 'x'), (4, 'd', 'z')"), ["k"], "day", str(tmp_path), table("(1, '', 'x'), (3, '', 'y'), (4, '', 'z')"))
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "v", "day").collect())) == [(1, "A", "x"), (2, "b", "x"), (4, "d", "z")]
