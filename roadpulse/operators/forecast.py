@@ -127,6 +127,37 @@ def horizons(model: PipelineModel, current: DataFrame, minutes: Sequence[int] =
     return predict(model, rows).select("segment_id", "horizon_min", "forecast_ts", "prediction")
 
 
+def cutoff(series: DataFrame, share: float = 0.8) -> Column:
+    """The time by which a share of the series' whole period has passed."""
+    first, last = series.agg(F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))).first()
+    return F.timestamp_micros(F.lit(None if first is None else first + int((last - first) * share)).cast("long"))
+
+
+def backtest(model: PipelineModel, series: DataFrame, since: Column, minutes: Sequence[int] = HORIZONS) -> DataFrame:
+    """Forecasts from every complete row at or after ``since``, beside the speeds then observed.
+
+    Returns segment_id, timestamp (of the row), horizon_min, prediction,
+    current_speed and observed_speed; forecasts without an observation are left
+    out.
+    """
+    complete = model_features(series).where(F.col("timestamp") >= since).select("segment_id", "timestamp")
+    origins = series.join(complete, ["segment_id", "timestamp"], "left_semi")
+    ahead = F.make_dt_interval(F.lit(0), F.lit(0), F.col("horizon_min"))
+    made = horizons(model, origins, minutes).withColumn("timestamp", F.col("forecast_ts") - ahead)
+    speeds = series.where(F.col("avg_speed").isNotNull() & ~F.isnan("avg_speed"))
+    speed_at = lambda time, name: speeds.select("segment_id", F.col("timestamp").alias(time), F.col("avg_speed").alias(name))
+    return (made.join(speed_at("timestamp", "current_speed"), ["segment_id", "timestamp"])
+            .join(speed_at("forecast_ts", "observed_speed"), ["segment_id", "forecast_ts"])
+            .select("segment_id", "timestamp", "horizon_min", "prediction", "current_speed", "observed_speed"))
+
+
+def backtest_errors(pairs: DataFrame) -> DataFrame:
+    """Per segment and horizon, the mean error of the forecasts and of assuming that speed stays the same."""
+    error = lambda guess: F.avg(F.abs(F.col("observed_speed") - F.col(guess)))
+    return pairs.groupBy("segment_id", F.col("horizon_min").cast("int").alias("horizon_min")).agg(
+        F.count("*").alias("n"), error("prediction").alias("mae"), error("current_speed").alias("persistence_mae"))
+
+
 def describe(forecasts: DataFrame, current: DataFrame) -> DataFrame:
     """Change against the current speed, its direction and the expected traffic status."""
     cur = current.select("segment_id", F.col("avg_speed").alias("current_speed"))

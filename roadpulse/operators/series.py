@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.bands import day_label, day_of_week, traffic_status
 
+#: Traffic slower than this, in km/h, is dense.
+DENSE_BELOW = 40.0
+
 CORRELATION_VARIABLES = ["avg_speed", "temperature", "precipitation", "intensity_30min", "cars",
                          "trucks", "busses", "hour", "day_of_week"]
 
@@ -148,6 +151,24 @@ def recent_speed_series(series: DataFrame, n: int = 500) -> DataFrame:
     return top.select("segment_id", (cnt - F.col("_r") + 1).cast("int").alias("rank"), "timestamp", "avg_speed")
 
 
+def congestion_episodes(series: DataFrame, max_speed: float = DENSE_BELOW, interval_s: int = 1800) -> DataFrame:
+    """Spells of traffic slower than ``max_speed``, one row each.
+
+    A spell is a run of slow intervals that directly follow each other; a
+    missing interval, a faster one or one without a speed ends it.
+    """
+    in_order = Window.partitionBy("segment_id").orderBy("timestamp")
+    slow = F.coalesce(~F.isnan("avg_speed") & (F.col("avg_speed") < max_speed), F.lit(False))
+    follows = F.lag("slow").over(in_order) & (
+        F.unix_micros("timestamp") - F.unix_micros(F.lag("timestamp").over(in_order)) <= interval_s * 1_000_000)
+    marked = series.select("segment_id", "timestamp", "avg_speed", "intensity_30min", slow.alias("slow"))
+    marked = marked.withColumn("opens", F.when(F.col("slow") & ~F.coalesce(follows, F.lit(False)), F.col("timestamp")))
+    placed = marked.withColumn("start_ts", F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).where("slow")
+    return placed.groupBy("segment_id", "start_ts").agg(
+        (F.max("timestamp") + F.make_dt_interval(secs=F.lit(interval_s))).alias("end_ts"), F.count("*").alias("intervals"),
+        F.min("avg_speed").alias("min_speed"), F.avg("avg_speed").alias("mean_speed"), F.sum("intensity_30min").alias("vehicles"))
+
+
 def status_bands(series: DataFrame) -> DataFrame:
     """Traffic status, colour and advice of every 30-minute speed."""
     st = traffic_status("avg_speed")

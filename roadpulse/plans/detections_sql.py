@@ -100,3 +100,6 @@ SELECT camera_id, count(*) AS n,
        count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(ts) > 60000000) / count(*)::DOUBLE AS late_share,
        count(*) FILTER (WHERE epoch_us(arrival_ts) - epoch_us(ts) < -5000000) / count(*)::DOUBLE AS early_share
 FROM detections WHERE ts IS NOT NULL GROUP BY camera_id"""
+
+LATEST_QUALITY_LOG_SQL = "SELECT * FROM (" + QUALITY_LOG_SQL + """
+) ORDER BY timestamp DESC, camera_id, object_id, details LIMIT 50"""

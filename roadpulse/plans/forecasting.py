@@ -36,20 +36,21 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
     return fc.split(features(spark, root))
 
 
-def trained(spark: SparkSession, root: str) -> tuple[str, PipelineModel]:
-    """(version, model) fitted on the training split of the series; trained once per process and content.
+def fit(rows: DataFrame, n_rows: int) -> PipelineModel:
+    """The forest fitted on rows laid out by their keys, so that neither the files' order nor the partitioning changes the trees."""
+    laid = rows.repartition(8 + n_rows // 1_000_000, "segment_id", "timestamp").sortWithinPartitions("segment_id", "timestamp").persist()
+    model = fc.train(laid)
+    laid.unpersist()
+    return model
 
-    Rows are laid out by their keys before fitting, so that neither the files'
-    order nor the partitioning changes the trees.
-    """
+
+def trained(spark: SparkSession, root: str) -> tuple[str, PipelineModel]:
+    """(version, model) fitted on the training split of the series; trained once per process and content."""
     rows = split_rows(spark, root).filter(~F.col("is_test")).drop("is_test")
     content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
     key = (spark.sparkContext.applicationId, tuple(content))
     if key not in _MODELS:
-        parts = 8 + content[0] // 1_000_000
-        rows = rows.repartition(parts, "segment_id", "timestamp").sortWithinPartitions("segment_id", "timestamp").persist()
-        model = fc.train(rows)
-        rows.unpersist()
+        model = fit(rows, content[0])
         version = model_version(str(tuple(content)))
         model.write().overwrite().save(f"{shared_root(spark)}/roadpulse-models/{version}")
         _MODELS[key] = (version, model)
@@ -122,12 +123,23 @@ def facts_speed_model_eval_job(spark: SparkSession, root: str) -> DataFrame:
     """Train and score the forest on the 30-minute facts built from detections."""
     facts = gold.traffic_facts(spark, root)
     rows = fc.split(fc.model_features(facts)).persist()
-    model = fc.train(rows.filter(~F.col("is_test")).drop("is_test"))
+    model = fit(rows.filter(~F.col("is_test")).drop("is_test"), rows.count())
     m = fc.regression_metrics(model.transform(rows.filter("is_test")))
     n_train = rows.filter(~F.col("is_test")).agg(F.count(F.lit(1)).alias("n_train"))
     return n_train.crossJoin(m).select("n_train", "n_test", "mae", "r2")
 
 
+def forecast_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far forecasts made in the last fifth of the series miss, by a model of the four fifths before."""
+    series = Tables(spark, root).traffic_series().persist()
+    since = fc.cutoff(series)
+    rows = fc.model_features(series).where(F.col("timestamp") < since)
+    out = new_work_dir(spark, "forecast_backtest")
+    fc.backtest(fit(rows, rows.count()), series, since).write.parquet(out)
+    series.unpersist()
+    return fc.backtest_errors(spark.read.parquet(out))
+
+
 def speed_forecast_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard's panels as one table per segment.
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators import history, marts
+from roadpulse.operators import history, incidents, marts
 from roadpulse.session import new_work_dir
 from roadpulse.sources import sinks
 from roadpulse.sources.tables import Tables
@@ -158,3 +158,12 @@ def travel_time_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Travel time and its ratio to free flow per segment and 15 minutes."""
     t = Tables(spark, root)
     return marts.travel_time_index(congestion_rows(spark, root), history.latest_segment_versions(t.road_segments()))
+
+
+def accident_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each accident with the speeds around it and the close following before it."""
+    out = new_work_dir(spark, "accident_impact")
+    rows = congestion_rows(spark, root)
+    rows.write.parquet(f"{out}/rows")  # read for speeds and for headways
+    rows = spark.read.schema(rows.schema).parquet(f"{out}/rows")
+    return incidents.accident_impact(incidents.latest_messages(Tables(spark, root).accidents()), rows, marts.proximity_events(rows))

@@ -146,3 +146,26 @@ j AS (SELECT b.*, l.length_km, l.speed_limit,
       FROM b LEFT JOIN lim l ON l.segment_id = b.segment_id AND l.f <= b.ts AND (l.u IS NULL OR b.ts < l.u))
 SELECT *, travel_time_min / free_flow_min AS travel_time_index FROM j"""
 
+
+
+ACCIDENT_IMPACT_SQL = "WITH " + PROXIMITY_CTE + """,
+a AS (
+  SELECT accident_id, segment_id, ts::TIMESTAMP AS ts, severity, cleared_at::TIMESTAMP AS cleared_at,
+         CASE WHEN cleared_at > ts THEN cleared_at::TIMESTAMP END AS until FROM accidents
+  QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY reported_at DESC, cleared_at DESC NULLS LAST, ts DESC NULLS LAST,
+                             segment_id DESC, severity DESC NULLS LAST) = 1),
+speeds AS (SELECT segment_id, ts, speed FROM crows WHERE speed IS NOT NULL AND NOT isnan(speed)),
+w AS (
+  SELECT accident_id, segment_id, 'before' AS name, ts - INTERVAL 1 HOUR AS lo, ts AS hi FROM a
+  UNION ALL SELECT accident_id, segment_id, 'during', ts, until FROM a
+  UNION ALL SELECT accident_id, segment_id, 'after', until, until + INTERVAL 1 HOUR FROM a
+  UNION ALL SELECT accident_id, segment_id, 'week', ts - INTERVAL 7 DAY, until - INTERVAL 7 DAY FROM a),
+m AS (
+  SELECT accident_id, avg(speed) FILTER (WHERE name = 'before') AS speed_before, avg(speed) FILTER (WHERE name = 'during') AS speed_during,
+         avg(speed) FILTER (WHERE name = 'after') AS speed_after, avg(speed) FILTER (WHERE name = 'week') AS speed_week_before
+  FROM w JOIN speeds s ON s.segment_id = w.segment_id AND s.ts >= lo AND s.ts < hi GROUP BY accident_id),
+c AS (SELECT accident_id, count(*) AS n FROM w JOIN ev ON ev.segment_id = w.segment_id AND ev.ts >= lo AND ev.ts < hi
+      WHERE name = 'before' GROUP BY accident_id)
+SELECT a.accident_id, segment_id, ts, severity, cleared_at, speed_before, speed_during, speed_after, speed_week_before,
+       coalesce(n, 0) AS close_following_before
+FROM a LEFT JOIN m USING (accident_id) LEFT JOIN c USING (accident_id) WHERE ts IS NOT NULL"""

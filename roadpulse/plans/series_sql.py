@@ -102,3 +102,14 @@ v AS (SELECT segment_id, avg_speed::DOUBLE AS avg_speed, temperature::DOUBLE AS
              trucks::DOUBLE AS trucks, busses::DOUBLE AS busses, hour("timestamp")::DOUBLE AS hour,
              (isodow("timestamp") - 1)::DOUBLE AS day_of_week FROM s)
 """ + "\nUNION ALL\n".join(_corr_pair(x, y) for x in CORRELATION_VARIABLES for y in CORRELATION_VARIABLES)
+
+
+CONGESTION_EPISODES_SQL = "WITH " + SERIES_CTE + """,
+marked AS (SELECT *, coalesce(avg_speed < 40 AND NOT isnan(avg_speed), false) AS slow,
+                  row_number() OVER (PARTITION BY segment_id ORDER BY "timestamp") AS place FROM s),
+runs AS (SELECT a.*, NOT coalesce(b.slow AND a."timestamp" <= b."timestamp" + INTERVAL 30 MINUTE, false) AS opens
+         FROM marked a LEFT JOIN marked b ON a.segment_id = b.segment_id AND b.place = a.place - 1 WHERE a.slow),
+numbered AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY segment_id ORDER BY "timestamp") AS episode FROM runs)
+SELECT segment_id, min("timestamp") AS start_ts, max("timestamp") + INTERVAL 30 MINUTE AS end_ts, count(*) AS intervals,
+       min(avg_speed) AS min_speed, avg(avg_speed) AS mean_speed, sum(intensity_30min)::BIGINT AS vehicles
+FROM numbered GROUP BY segment_id, episode"""

@@ -1,6 +1,6 @@
 """Schema-checked readers of the landed tables.
 
-Each reader compares the stored files' schema with the declared one before
+Each reader compares the schema of every stored file with the declared one before
 reading, so that a file with a renamed or retyped column fails the job instead
 of silently yielding NULLs. The read itself is a plain Parquet scan with the
 declared schema, which keeps projection and filter pushdown intact.
@@ -8,12 +8,15 @@ declared schema, which keeps projection and filter pushdown intact.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse.session import use_utc
-from roadpulse.sources import schemas
+from roadpulse.sources import files, schemas
 
 
 class SchemaMismatch(ValueError):
@@ -62,12 +65,15 @@ def nan_to_null(col: str) -> Column:
 def read_declared(spark: SparkSession, path: str, declared: T.StructType, what: str) -> DataFrame:
     """Read Parquet files at ``path`` as ``declared`` after checking their stored schema."""
     use_utc(spark)
-    stored = spark.read.parquet(path).schema
-    check_schema(stored, declared, what)
-    df = spark.read.parquet(path).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
-    )
-    return df
+    table = spark.read.parquet(path)
+    check_schema(table.schema, declared, what)
+    paths = table.inputFiles()
+    if len(paths) > 1:  # the schema above is that of one file
+        for schema, example in files.stored_schemas(spark, paths):
+            in_path = {part.partition("=")[0] for part in example.split("/") if "=" in part}
+            stored = T.StructType.fromJson(json.loads(schema))
+            check_schema(stored, T.StructType([f for f in declared if f.name not in in_path]), f"{what} ({example})")
+    return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def read_bronze_detections(spark: SparkSession, path: str) -> DataFrame:
@@ -125,11 +131,41 @@ def read_traffic_series(spark: SparkSession, path: str) -> DataFrame:
     an aggregate (partial aggregation collapses hot copies before the shuffle).
     ``time`` stays an 'HH:MM:SS' string.
     """
-    df = read_declared(spark, path, schemas.TRAFFIC_SERIES, "traffic_series")
-    rest = [c for c in df.columns if c not in ("segment_id", "timestamp")]
-    return df.groupBy("segment_id", "timestamp").agg(
+    return one_per_interval(read_declared(spark, path, schemas.TRAFFIC_SERIES, "traffic_series"))
+
+
+def one_per_interval(series: DataFrame) -> DataFrame:
+    """One row per segment and timestamp of the 30-minute series, whose repeats are copies."""
+    rest = [c for c in series.columns if c not in ("segment_id", "timestamp")]
+    return series.groupBy("segment_id", "timestamp").agg(
         *[F.any_value(c).alias(c) for c in rest]
-    ).select(*df.columns)
+    ).select(*series.columns)
+
+
+def read_traffic_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """The 30-minute series from a CSV file, or a folder of them, with a header line each.
+
+    Columns are found by name, in any order, which may differ from file to file;
+    further columns are ignored. A file without one of the declared columns
+    fails the load, and so does a field that doesn't read as its type. Empty
+    fields are NULL. Text in quotes may hold line breaks; where it never does,
+    ``line_breaks=False`` lets several tasks share a large file.
+    """
+    use_utc(spark)
+    declared = schemas.TRAFFIC_SERIES
+    parts = []
+    for names, paths in files.csv_headers(spark, spark.read.text(path).inputFiles()).items():
+        missing = [c for c in declared.fieldNames() if c not in names]
+        if missing:
+            raise SchemaMismatch(f"{paths[0]}: missing column {', '.join(missing)}")
+        as_text = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        rows = (spark.read.schema(as_text).option("header", True).option("escape", '"').option("multiLine", line_breaks)
+                .option("mode", "FAILFAST").csv(paths))
+        field = lambda f: F.nullif(F.col(f"_{names.index(f.name)}"), F.lit("")).cast(f.dataType).alias(f.name)
+        parts.append(rows.select(*map(field, declared)))
+    if not parts:
+        raise SchemaMismatch(f"{path}: no CSV file")
+    return one_per_interval(reduce(DataFrame.unionByName, parts))
 
 
 class Tables:

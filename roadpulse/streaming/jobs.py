@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.functions.bands import congestion_level
 from roadpulse.operators import marts, quality
 from roadpulse.operators.history import attach_segment
 from roadpulse.sources import schemas, sinks
 from roadpulse.sources.tables import nan_to_null
 from roadpulse.streaming import store
-from roadpulse.streaming.repeats import checked_stream
+from roadpulse.streaming.repeats import checked_stream, counted_changes
 
 DETECTION_COLUMNS = [f.name for f in schemas.DETECTIONS.fields]
 
@@ -51,12 +52,69 @@ def ingest_bronze(stream: DataFrame, bronze: str, checkpoint: str, trigger: str
     return _start(w, trigger)
 
 
+def _start_with_timers(spark: SparkSession, writer, trigger: str | None) -> StreamingQuery:
+    """Start a query whose state has timers, which need the RocksDB store. A query keeps the settings it was started with."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return _start(writer, trigger)
+    finally:
+        spark.conf.set(provider, before)
+
+
 class CongestionStream:
     """Maintains the per-minute congestion mart at ``root/congestion`` from a detection stream.
 
+    Detections aren't stored. Spark's state holds the repeat keys, forgotten
+    ``ttl_days`` after they were seen; each micro-batch adds what it changes to
+    ``root/sums``, one row per segment and minute it touched, and the mart hours
+    it touched are added up anew from there. Late rows count however late they are.
+    ``groups_per_hour`` is explained at QualityStream.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame, ttl_days: int = 7, groups_per_hour: int = 4):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.history = history
+        self.ttl_days = ttl_days
+        self.groups_per_hour = groups_per_hour
+
+    def process(self, changes: DataFrame, batch_id: int) -> None:
+        placed = attach_segment(changes.withColumn("ts", F.timestamp_micros("us")), self.history).where("segment_id is not null")
+        measured = F.col("speed").isNotNull() & ~F.isnan("speed")
+        sums = placed.groupBy("segment_id", F.date_trunc("minute", "ts").alias("ts")).agg(
+            F.sum("n").alias("intensity"), F.sum(F.when(measured, F.col("n"))).alias("measured"),
+            F.sum(F.when(measured, F.col("speed") * F.col("n"))).alias("total"))
+        hours = store.append(sums, f"{self.root}/sums", batch_id)
+        if hours:
+            every = store.read_hours(self.spark, f"{self.root}/sums", hours).groupBy("segment_id", "ts").agg(
+                *[F.sum(c).alias(c) for c in ("intensity", "measured", "total")])
+            mart = every.withColumn("avg_speed", F.try_divide("total", "measured")).select(
+                "segment_id", "ts", "avg_speed", "intensity", congestion_level("avg_speed").alias("congestion_level"),
+                F.current_timestamp().alias("update_time"))
+            store.replace_hours(mart, f"{self.root}/congestion", hours)
+
+    def start(self, stream: DataFrame, trigger: str | None = "60 seconds") -> StreamingQuery:
+        changes = counted_changes(stream, self.ttl_days, self.groups_per_hour)
+        writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
+        return _start_with_timers(self.spark, writer, trigger)
+
+    def mart(self) -> DataFrame:
+        df = store.read_mart(self.spark, f"{self.root}/congestion", "segment_id long, ts timestamp, avg_speed double, "
+                             "intensity long, congestion_level int, update_time timestamp")
+        return df.select("segment_id", "ts", "avg_speed", "intensity", "congestion_level", "update_time")
+
+
+class ProximityStream:
+    """Maintains the dangerous-proximity mart at ``root/proximity``.
+
     Each micro-batch keeps its eligible rows (gated, with a segment) in
     ``root/candidates``; repeats are resolved when the touched hours are
-    recomputed, since every row of a repeat key shares its event time.
+    recomputed, since every row of a repeat key shares its event time. A row's
+    event status depends on its predecessor, and a window count on the
+    five minutes before its end, so a micro-batch touching event hour H
+    recomputes the mart hours H and H+1 from the stored rows of H-1 to H+1.
     """
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
@@ -64,10 +122,6 @@ class CongestionStream:
         self.root = root.rstrip("/")
         self.history = history
 
-    @property
-    def mart_path(self) -> str:
-        return f"{self.root}/congestion"
-
     @property
     def candidates_path(self) -> str:
         return f"{self.root}/candidates"
@@ -76,36 +130,10 @@ class CongestionStream:
         eligible = batch.filter(F.col("ts").isNotNull() & quality.gate_flags(batch)).select(*marts.CONGESTION_INPUT)
         return attach_segment(eligible, self.history).filter(F.col("segment_id").isNotNull())
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = store.append(self.candidates(batch), self.candidates_path, batch_id)
-        if not hours:
-            return
-        rows = store.read_hours(self.spark, self.candidates_path, hours)
-        winners = marts.first_per_repeat_key(rows)
-        store.replace_hours(marts.minute_congestion(winners), self.mart_path, hours)
-        self.after(hours)
-
-    def after(self, hours: list[str]) -> None:
-        """Hook for marts derived from the same candidates."""
-
     def start(self, stream: DataFrame, trigger: str | None = "60 seconds") -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
         return _start(w, trigger)
 
-    def mart(self) -> DataFrame:
-        df = store.read_mart(self.spark, self.mart_path, "segment_id long, ts timestamp, avg_speed double, "
-                             "intensity long, congestion_level int, update_time timestamp")
-        return df.select("segment_id", "ts", "avg_speed", "intensity", "congestion_level", "update_time")
-
-
-class ProximityStream(CongestionStream):
-    """Maintains the dangerous-proximity mart at ``root/proximity``.
-
-    A row's event status depends on its predecessor, and a window count on the
-    five minutes before its end, so a micro-batch touching event hour H
-    recomputes the mart hours H and H+1 from the stored rows of H-1 to H+1.
-    """
-
     @property
     def mart_path(self) -> str:
         return f"{self.root}/proximity"
@@ -164,15 +192,9 @@ class QualityStream:
         sinks.append_batch(log.select(self.log_id(batch_id).alias("id"), *log.columns), f"{self.root}/log", str(batch_id))
 
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        provider = "spark.sql.streaming.stateStore.providerClass"
-        before = self.spark.conf.get(provider)
-        # Timers need this store. A query keeps the settings it was started with.
-        self.spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-        try:
-            checked = checked_stream(stream, self.ttl_days, self.groups_per_hour)
-            return _start(checked.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint"), trigger)
-        finally:
-            self.spark.conf.set(provider, before)
+        checked = checked_stream(stream, self.ttl_days, self.groups_per_hour)
+        writer = checked.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
+        return _start_with_timers(self.spark, writer, trigger)
 
     def log(self) -> DataFrame:
         df = sinks.read_batches(self.spark, f"{self.root}/log")

@@ -1,4 +1,4 @@
-"""Marking repeated detections in a stream, with keys that are forgotten by event time.
+"""Finding repeated detections in a stream, with keys that are forgotten by event time.
 
 A tracked vehicle is detected once per camera and time; later rows of the same
 key are repeats, whether they come in the same micro-batch or days later. Keys
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from roadpulse.operators import quality
+from roadpulse.operators import marts, quality
 
 try:
     from pyspark import cloudpickle
@@ -102,3 +102,75 @@ def checked_stream(stream: DataFrame, days: int, groups_per_hour: int) -> DataFr
     share = F.pmod(F.xxhash64(*KEY), F.lit(groups_per_hour))
     return (rows.withColumn("hour", hour).withColumn("share", share).groupBy("hour", "share")
             .transformWithStateInPandas(SeenKeys(days), f"{CHECKED}, repeat boolean", "Append", "EventTime"))
+
+
+#: A row that counts from now on (n = 1), or no longer (n = -1).
+CHANGES = "camera_id long, us long, speed double, n int"
+REPEAT_KEY = ["key", "part", "us"]
+KEPT = [*REPEAT_KEY, "arrival_us", "detection_id", "speed", "until"]
+
+
+class FirstRows(StatefulProcessor):
+    """Lets the first row of each repeat key count, by arrival, then id, in whatever order the rows come.
+
+    If a row turns up that arrived before the one counted so far, that one is
+    taken back. Keys are forgotten like those of SeenKeys.
+    """
+
+    def __init__(self, days: int):
+        self.days = days
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.firsts = handle.getValueState("firsts", StructType([StructField("rows", BinaryType())]))
+
+    def remembered(self, now_ms: int) -> pd.DataFrame:
+        stored = self.firsts.get() if self.firsts.exists() else None
+        rows = np.frombuffer(stored[0] if stored else b"", np.int64).reshape(-1, len(KEPT))
+        rows = pd.DataFrame(rows[rows[:, -1] > now_ms], columns=KEPT)
+        rows["speed"] = rows["speed"].to_numpy().view(np.float64)  # kept by its bits, NaN for none
+        return rows
+
+    def remember(self, rows: pd.DataFrame) -> None:
+        bits = rows.assign(speed=rows["speed"].to_numpy(np.float64).view(np.int64))
+        self.firsts.update((bits[KEPT].to_numpy(np.int64).tobytes(),))
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        now = max(0, timerValues.getCurrentWatermarkInMs())
+        new = pd.concat(list(rows)).sort_values(["arrival_us", "detection_id"]).drop_duplicates(REPEAT_KEY)
+        new["until"] = np.maximum(new["arrival_us"] // 1000, now) + self.days * DAY_MS
+        old = self.remembered(now)
+        both = new.merge(old, on=REPEAT_KEY, how="left", suffixes=("", "_old"), indicator=True)
+        known = both["_merge"] == "both"
+        sooner = (both["arrival_us"] < both["arrival_us_old"]) | (
+            (both["arrival_us"] == both["arrival_us_old"]) & (both["detection_id"] < both["detection_id_old"]))
+        counts = both[~known | sooner]
+        back = both[known & sooner]
+        if len(counts):
+            kept = pd.concat([old, counts[KEPT]]).drop_duplicates(REPEAT_KEY, keep="last")
+            self.remember(kept)
+            self.handle.registerTimer(int(kept["until"].max()) + 1)
+        yield pd.concat([counts[["camera_id", "us", "speed"]].assign(n=1),
+                         back[["camera_id", "us"]].assign(speed=back["speed_old"], n=-1)])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        left = self.remembered(timerValues.getCurrentWatermarkInMs())
+        if len(left):
+            self.remember(left)
+        else:
+            self.firsts.clear()
+        return iter(())
+
+    def close(self) -> None:
+        pass
+
+
+def counted_changes(stream: DataFrame, days: int, groups_per_hour: int) -> DataFrame:
+    """Detections that may feed aggregates, each repeat key once, as changes to what counts."""
+    clocked = stream.withColumn("clock", F.least("ts", "arrival_ts")).withWatermark("clock", "0 seconds")
+    eligible = marts.repeat_key(clocked.where(F.col("ts").isNotNull() & quality.gate_flags(clocked)))
+    rows = eligible.select(
+        F.coalesce("_k_cam", "_k_id").alias("key"), F.coalesce("_k_obj", F.lit(0)).alias("part"), F.unix_micros("ts").alias("us"),
+        "camera_id", F.unix_micros("arrival_ts").alias("arrival_us"), "detection_id", "speed")
+    return (rows.withColumn("hour", F.floor(F.col("us") / HOUR_US)).withColumn("share", F.pmod(F.xxhash64(*REPEAT_KEY), F.lit(groups_per_hour)))
+            .groupBy("hour", "share").transformWithStateInPandas(FirstRows(days), CHANGES, "Append", "EventTime"))

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["detections", "staging_detections", "weather_readings", "camera_changes", "road_segments",
-          "traffic_series", "frames", "frame_boxes"]
+          "traffic_series", "frames", "frame_boxes", "accidents"]
 
 
 def data_dir(name: str) -> str:

@@ -19,6 +19,7 @@ CASES = {
     "quality_log": (detections.quality_log_rows_job, detections_sql.QUALITY_LOG_SQL),
     "fail_rate": (detections.quality_fail_rate_job, detections_sql.QUALITY_FAIL_RATE_SQL),
     "camera_quality": (detections.camera_quality_daily_job, detections_sql.CAMERA_QUALITY_DAILY_SQL),
+    "latest_log": (detections.latest_quality_log_job, detections_sql.LATEST_QUALITY_LOG_SQL),
     "issue_breakdown": (detections.quality_issue_breakdown_job, detections_sql.QUALITY_ISSUE_BREAKDOWN_SQL),
     "latest_detections": (detections.latest_detections_job, detections_sql.LATEST_DETECTIONS_SQL),
     "bronze_detections": (detections.read_bronze_detections_job, detections_sql.READ_BRONZE_DETECTIONS_SQL),
@@ -47,6 +48,7 @@ CASES = {
     "proximity": (gold.dangerous_proximity_job, gold_sql.DANGEROUS_PROXIMITY_SQL),
     "actions": (gold.prescriptive_actions_job, gold_sql.PRESCRIPTIVE_ACTIONS_SQL),
     "facts": (gold.traffic_facts_job, gold_sql.TRAFFIC_FACTS_SQL),
+    "accidents": (gold.accident_impact_job, gold_sql.ACCIDENT_IMPACT_SQL),
     "speed_limits": (gold.speed_limit_compliance_job, gold_sql.SPEED_LIMIT_COMPLIANCE_SQL),
     "travel_time": (gold.travel_time_index_job, gold_sql.TRAVEL_TIME_INDEX_SQL),
     "series": (series.read_traffic_series_job, series_sql.READ_TRAFFIC_SERIES_SQL),
@@ -59,6 +61,7 @@ CASES = {
     "weather_shares": (series.weather_shares_job, series_sql.WEATHER_SHARES_SQL),
     "current": (series.current_situation_job, series_sql.CURRENT_SITUATION_SQL),
     "recent": (series.recent_speed_series_job, series_sql.RECENT_SPEED_SERIES_SQL),
+    "episodes": (series.congestion_episodes_job, series_sql.CONGESTION_EPISODES_SQL),
     "status_bands": (series.traffic_status_bands_job, series_sql.TRAFFIC_STATUS_BANDS_SQL),
     "sample_frames": (video.sample_frames_job, video_sql.SAMPLE_FRAMES_SQL),
     "flatten_boxes": (video.flatten_frame_boxes_job, video_sql.FLATTEN_FRAME_BOXES_SQL),

@@ -29,12 +29,32 @@ def test_congestion_stream_batches_and_restart(spark, data_root):
     src = tempfile.mkdtemp(prefix="rp-src-")
     det = Tables(spark, root).detections().withColumn("_k", F.pmod(F.col("detection_id"), F.lit(3)))
     work = tempfile.mkdtemp(prefix="rp-work-")
-    job = jobs.CongestionStream(spark, work, hist)
+    job = jobs.CongestionStream(spark, work, hist, ttl_days=40)  # each file spans the whole four weeks
     for k in range(3):
         det.filter(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(src)
         job.start(jobs.detection_stream(spark, src, max_files=1), trigger=None).awaitTermination()
     want = marts.minute_congestion(marts.congestion_rows(t.detections(), hist))
-    assert _rows(job.mart(), ["update_time"]) == _rows(want, ["update_time"])
+    # speeds are added up in another order, which may change their last digit
+    exact = lambda df: _rows(df.withColumn("avg_speed", F.round("avg_speed", 9)), ["update_time"])
+    assert exact(job.mart()) == exact(want)
+
+
+def test_congestion_stream_takes_rows_back_and_forgets_keys(spark, tmp_path):
+    # detections made up for the test: id, vehicle, day, seconds from event to arrival, speed
+    from roadpulse.sources import schemas
+    batches = [[(5, 1, 1, 9, 50.0), (6, 2, 1, 9, 70.0)], [(4, 1, 1, 3, 20.0), (6, 2, 1, 9, 70.0), (7, 0, 1, 1, None)], [(8, 3, 20, 0, 10.0)],
+               [(9, 4, 1, 0, 30.0), (7, 0, 1, 1, None)]]
+    history = spark.sql("SELECT 1L camera_id, 77L road_segment_id, 1L station_id, timestamp'2020-01-01' valid_from, timestamp'2100-01-01' valid_to")
+    job, found = jobs.CongestionStream(spark, str(tmp_path / "out"), history), []
+    for batch in batches:
+        rows = [f"({i}L, 1L, {v}L, timestamp'2026-03-{d:02} 12:00:00', timestamp'2026-03-{d:02} 12:00:{lag:02}', 'car', {s or 'cast(null as double)'}D, 0.9D, 'N', 'f', null, null)".replace(")D", ")")
+                for i, v, d, lag, s in batch]
+        made = spark.sql(f"SELECT * FROM VALUES {', '.join(rows)}").toDF(*schemas.DETECTIONS.fieldNames())
+        made.select(*[F.col(f.name).cast(f.dataType) for f in schemas.DETECTIONS]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        job.start(jobs.detection_stream(spark, str(tmp_path / "in"), max_files=1), trigger=None).awaitTermination()
+        found.append([(r.ts.day, r.avg_speed, r.intensity) for r in job.mart().orderBy("ts").collect()])
+    # id 4 arrived before id 5 and takes its place; by day 20, day 1 is forgotten, so the repeat of id 7 counts again
+    assert found == [[(1, 60.0, 2)], [(1, 45.0, 3)], [(1, 45.0, 3), (20, 10.0, 1)], [(1, 40.0, 5), (20, 10.0, 1)]]
 
 
 def test_quality_stream_flags_repeats_from_earlier_batches(spark, data_root):
