@@ -19,12 +19,9 @@ def pack_payload(confidence: Column | str, bbox: Column | str) -> Column:
     return F.to_json(F.struct(c.alias("confidence"), b.alias("bbox")), {"ignoreNullFields": "false"})
 
 
-def _valid_object(raw: Column) -> Column:
-    # The parser stops after the first value, so anything behind it only shows
-    # inside an array, which must then hold this one object.
-    parsed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    one = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY<OBJECT") & one, F.lit(False))
+#: Follows the payload in an array. It is only found there if the payload is one whole value.
+END = "end of payload"
+FOLLOWED = T.ArrayType(T.StructType([*PAYLOAD.fields, T.StructField("end", T.StringType())]))
 
 
 def unpack_payload(raw: Column | str) -> Column:
@@ -32,13 +29,19 @@ def unpack_payload(raw: Column | str) -> Column:
 
     confidence and bbox are NULL when the payload is NULL, invalid JSON, or the
     key is absent or of the wrong kind; payload_ok tells invalid text apart.
+    Other keys don't matter, repeated or not.
     """
     r = F.col(raw) if isinstance(raw, str) else raw
-    ok = F.when(r.isNull(), F.lit(None).cast("boolean")).otherwise(_valid_object(r))
-    # Fields of the wrong JSON kind parse to NULL on their own (partial results).
-    parsed = F.from_json(r, PAYLOAD, {"allowNonNumericNumbers": "false"})
-    return F.struct(
-        F.when(ok, parsed["confidence"]).alias("confidence"),
-        F.when(ok, parsed["bbox"]).alias("bbox"),
-        ok.alias("payload_ok"),
-    )
+    # The parser stops after the first value, so anything behind it only shows
+    # in what should follow. Fields of the wrong JSON kind are NULL on their own.
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), r, F.lit(f', {{"end": "{END}"}}]')), FOLLOWED, strict)
+
+    def read(values: Column) -> Column:
+        payload = F.get(values, F.lit(0))
+        ok = F.coalesce((F.size(values) == 2) & payload.isNotNull() & (F.get(values, F.lit(1))["end"] == END), F.lit(False))
+        return F.struct(F.when(ok, payload["confidence"]).alias("confidence"), F.when(ok, payload["bbox"]).alias("bbox"),
+                        F.when(r.isNotNull(), ok).alias("payload_ok"))
+
+    # a lambda over one value lets the text be parsed once for all three fields
+    return F.get(F.transform(F.array(parsed), read), F.lit(0))

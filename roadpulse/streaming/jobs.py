@@ -70,15 +70,15 @@ class CongestionStream:
     ``ttl_days`` after they were seen; each micro-batch adds what it changes to
     ``root/sums``, one row per segment and minute it touched, and the mart hours
     it touched are added up anew from there. Late rows count however late they are.
-    ``groups_per_hour`` is explained at QualityStream.
+    ``groups_per_day`` is explained at QualityStream.
     """
 
-    def __init__(self, spark: SparkSession, root: str, history: DataFrame, ttl_days: int = 7, groups_per_hour: int = 4):
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame, ttl_days: int = 7, groups_per_day: int = 24):
         self.spark = spark
         self.root = root.rstrip("/")
         self.history = history
         self.ttl_days = ttl_days
-        self.groups_per_hour = groups_per_hour
+        self.groups_per_day = groups_per_day
 
     def process(self, changes: DataFrame, batch_id: int) -> None:
         placed = attach_segment(changes.withColumn("ts", F.timestamp_micros("us")), self.history).where("segment_id is not null")
@@ -86,7 +86,8 @@ class CongestionStream:
         sums = placed.groupBy("segment_id", F.date_trunc("minute", "ts").alias("ts")).agg(
             F.sum("n").alias("intensity"), F.sum(F.when(measured, F.col("n"))).alias("measured"),
             F.sum(F.when(measured, F.col("speed") * F.col("n"))).alias("total"))
-        hours = store.append(sums, f"{self.root}/sums", batch_id)
+        # Queries with state run without adaptive execution, which would otherwise put an hour's few rows into one file.
+        hours = store.append(sums.repartition(store.event_hour()), f"{self.root}/sums", batch_id)
         if hours:
             every = store.read_hours(self.spark, f"{self.root}/sums", hours).groupBy("segment_id", "ts").agg(
                 *[F.sum(c).alias(c) for c in ("intensity", "measured", "total")])
@@ -96,7 +97,7 @@ class CongestionStream:
             store.replace_hours(mart, f"{self.root}/congestion", hours)
 
     def start(self, stream: DataFrame, trigger: str | None = "60 seconds") -> StreamingQuery:
-        changes = counted_changes(stream, self.ttl_days, self.groups_per_hour)
+        changes = counted_changes(stream, self.ttl_days, self.groups_per_day)
         writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
         return _start_with_timers(self.spark, writer, trigger)
 
@@ -158,9 +159,9 @@ class QualityStream:
 
     A row is a repeat if its key came before, in its own or an earlier
     micro-batch. Keys are forgotten ``ttl_days`` of event time after they were
-    seen. ``groups_per_hour`` spreads the keys of one event hour; it stays the
-    same for the life of a checkpoint, and a stream with over a million
-    detections an hour wants more than the default.
+    seen. ``groups_per_day`` spreads the keys of one event day over tasks; it
+    stays the same for the life of a checkpoint. The default suits some million
+    detections a day; take more in proportion.
     """
 
     LOG_COLUMNS = ["id", "pipeline", "check_name", "timestamp", "passed", "details", "camera_id",
@@ -168,11 +169,11 @@ class QualityStream:
     #: Bits of a log id that number the rows of a task, and the tasks of a micro-batch; the rest is the batch.
     ROW_BITS, TASK_BITS = 26, 13
 
-    def __init__(self, spark: SparkSession, root: str, ttl_days: int = 7, groups_per_hour: int = 4):
+    def __init__(self, spark: SparkSession, root: str, ttl_days: int = 7, groups_per_day: int = 24):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ttl_days = ttl_days
-        self.groups_per_hour = groups_per_hour
+        self.groups_per_day = groups_per_day
 
     def log_id(self, batch_id: int) -> Column:
         """An id from the micro-batch, the task and the row in it; no two rows can share one."""
@@ -192,7 +193,7 @@ class QualityStream:
         sinks.append_batch(log.select(self.log_id(batch_id).alias("id"), *log.columns), f"{self.root}/log", str(batch_id))
 
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
-        checked = checked_stream(stream, self.ttl_days, self.groups_per_hour)
+        checked = checked_stream(stream, self.ttl_days, self.groups_per_day)
         writer = checked.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/_checkpoint")
         return _start_with_timers(self.spark, writer, trigger)
 

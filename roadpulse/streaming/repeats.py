@@ -2,7 +2,7 @@
 
 A tracked vehicle is detected once per camera and time; later rows of the same
 key are repeats, whether they come in the same micro-batch or days later. Keys
-live in Spark's state store. They are kept in groups of one event hour and a
+live in Spark's state store. They are kept in groups of one event day and a
 share of the hash space, so a busy camera is spread over all tasks and a group is
 read and written once per micro-batch, however many rows it has.
 """
@@ -29,7 +29,7 @@ try:
 except (ImportError, AttributeError):
     pass
 
-HOUR_US = 3_600_000_000
+DAY_US = 86_400_000_000
 DAY_MS = 86_400_000
 #: Stands for a missing event time; all such rows of a vehicle share one key.
 NO_TIME = -(2**63)
@@ -50,7 +50,7 @@ class SeenKeys(StatefulProcessor):
 
     def remembered(self, now_ms: int) -> np.ndarray:
         """Keys not yet forgotten, as rows of camera, object, time and the time until which they are kept."""
-        stored = self.seen.get() if self.seen.exists() else None
+        stored = self.seen.get()
         keys = np.frombuffer(stored[0] if stored else b"", np.int64).reshape(-1, 4)
         return keys[keys[:, 3] > now_ms]
 
@@ -70,7 +70,7 @@ class SeenKeys(StatefulProcessor):
             kept = np.concatenate((old, np.column_stack((new, until))))
             self.seen.update((kept.tobytes(),))
             self.handle.registerTimer(int(kept[:, 3].max()) + 1)
-        columns = [c for c in batch.columns if c not in ("hour", "share")]
+        columns = [c for c in batch.columns if c not in ("day", "share")]
         yield batch[columns]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -85,7 +85,7 @@ class SeenKeys(StatefulProcessor):
         pass
 
 
-def checked_stream(stream: DataFrame, days: int, groups_per_hour: int) -> DataFrame:
+def checked_stream(stream: DataFrame, days: int, groups_per_day: int) -> DataFrame:
     """Every row of a detection stream with ``repeat`` and the texts of its other issues, before and after that one.
 
     No row is dropped for being late: the watermark only tells which keys may
@@ -98,9 +98,9 @@ def checked_stream(stream: DataFrame, days: int, groups_per_hour: int) -> DataFr
         "camera_id", "object_id", us.alias("us"), F.unix_micros("arrival_ts").alias("arrival_us"), "detection_id",
         F.concat_ws("; ", quality.timeliness_issue(), quality.speed_issue()).alias("before"),
         F.concat_ws("; ", quality.vehicle_type_issue(), quality.confidence_issue()).alias("after"))
-    hour = F.when(F.col("us") != NO_TIME, F.floor(F.col("us") / HOUR_US)).otherwise(-1)
-    share = F.pmod(F.xxhash64(*KEY), F.lit(groups_per_hour))
-    return (rows.withColumn("hour", hour).withColumn("share", share).groupBy("hour", "share")
+    day = F.when(F.col("us") != NO_TIME, F.floor(F.col("us") / DAY_US)).otherwise(-1)
+    share = F.pmod(F.xxhash64(*KEY), F.lit(groups_per_day))
+    return (rows.withColumn("day", day).withColumn("share", share).groupBy("day", "share")
             .transformWithStateInPandas(SeenKeys(days), f"{CHECKED}, repeat boolean", "Append", "EventTime"))
 
 
@@ -125,7 +125,7 @@ class FirstRows(StatefulProcessor):
         self.firsts = handle.getValueState("firsts", StructType([StructField("rows", BinaryType())]))
 
     def remembered(self, now_ms: int) -> pd.DataFrame:
-        stored = self.firsts.get() if self.firsts.exists() else None
+        stored = self.firsts.get()
         rows = np.frombuffer(stored[0] if stored else b"", np.int64).reshape(-1, len(KEPT))
         rows = pd.DataFrame(rows[rows[:, -1] > now_ms], columns=KEPT)
         rows["speed"] = rows["speed"].to_numpy().view(np.float64)  # kept by its bits, NaN for none
@@ -165,12 +165,12 @@ class FirstRows(StatefulProcessor):
         pass
 
 
-def counted_changes(stream: DataFrame, days: int, groups_per_hour: int) -> DataFrame:
+def counted_changes(stream: DataFrame, days: int, groups_per_day: int) -> DataFrame:
     """Detections that may feed aggregates, each repeat key once, as changes to what counts."""
     clocked = stream.withColumn("clock", F.least("ts", "arrival_ts")).withWatermark("clock", "0 seconds")
     eligible = marts.repeat_key(clocked.where(F.col("ts").isNotNull() & quality.gate_flags(clocked)))
     rows = eligible.select(
         F.coalesce("_k_cam", "_k_id").alias("key"), F.coalesce("_k_obj", F.lit(0)).alias("part"), F.unix_micros("ts").alias("us"),
         "camera_id", F.unix_micros("arrival_ts").alias("arrival_us"), "detection_id", "speed")
-    return (rows.withColumn("hour", F.floor(F.col("us") / HOUR_US)).withColumn("share", F.pmod(F.xxhash64(*REPEAT_KEY), F.lit(groups_per_hour)))
-            .groupBy("hour", "share").transformWithStateInPandas(FirstRows(days), CHANGES, "Append", "EventTime"))
+    return (rows.withColumn("day", F.floor(F.col("us") / DAY_US)).withColumn("share", F.pmod(F.xxhash64(*REPEAT_KEY), F.lit(groups_per_day)))
+            .groupBy("day", "share").transformWithStateInPandas(FirstRows(days), CHANGES, "Append", "EventTime"))

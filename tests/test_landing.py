@@ -26,10 +26,11 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
 def test_payloads_must_be_one_json_object(spark):
     # payloads made up for this test
     texts = ['{"confidence": 0.5, "bbox": [1, 2, 3, 4]}', '{"confidence": 0.5} junk', "{'confidence': 0.5}", '{"confidence": "NaN"}',
-             '{"confidence": 1}, {"confidence": 2}', "[1]", "", None, "{}"]
+             '{"confidence": 1}, {"confidence": 2}', "[1]", "", None, "{}",
+             '{"confidence": 0.5}] junk', '{"a": 1, "a": 2, "confidence": 0.25}', '{"confidence": 0.5} ], [ {"a": 1}', "null"]
     found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", unpack_payload("t").alias("p")).orderBy("i").collect()
-    assert [r.p.payload_ok for r in found] == [True, False, False, True, False, False, False, None, True]
-    assert [r.p.confidence for r in found] == [0.5] + [None] * 8
+    assert [r.p.payload_ok for r in found] == [True, False, False, True, False, False, False, None, True, False, True, False, False]
+    assert [r.p.confidence for r in found] == [0.5] + [None] * 9 + [0.25, None, None]
 
 
 def test_models_follow_their_rows(spark, data_root, tmp_path):
