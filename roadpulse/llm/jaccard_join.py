@@ -198,15 +198,13 @@ def _links_in_task(rows: list[tuple], percent: int) -> tuple[list[int], list[int
     # a bit for each hash bucket that holds an odd number of shingles: bits of two sets differ in no more places than the sets
     bits = np.stack([np.packbits(np.bincount((r[2] % np.uint64(width)).astype(np.int64), minlength=width).astype(np.uint8) & 1)
                      for r in rows]).view(np.uint64)
-    as_sets: dict[int, frozenset] = {}
-    member = lambda i: as_sets.get(i) or as_sets.setdefault(i, frozenset(rows[i][2].tolist()))
     for i in range(n - 1):
         apart = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(axis=1, dtype=np.int64)
         close = apart <= most_differences(sizes[i + 1 :] + sizes[i], percent)
         if split:
             close &= blocks[i + 1 :] != blocks[i]
         for j in np.flatnonzero(close) + i + 1:
-            common = len(member(i) & member(j))
+            common = len(np.intersect1d(rows[i][2], rows[j][2], assume_unique=True))
             if 100 * common >= percent * (sizes[i] + sizes[j] - common):
                 links[i] += rows[j][1]
                 links[j] += rows[i][1]

@@ -39,7 +39,7 @@ def _repeated_words(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _measured(docs: DataFrame, host: str) -> DataFrame:
-    """Measures of each document row, its lines that have words, and the least line hash as its fingerprint."""
+    """Measures of each document row, its lines that have words, and its least and greatest line hash as its fingerprint."""
     def start():
         hasher, line_hasher = WordHasher(), WordHasher(SAME_LINE)
 
@@ -60,7 +60,8 @@ def _measured(docs: DataFrame, host: str) -> DataFrame:
                 at += len(lines)
                 out["n_dup_lines"].append(len(mine) - len({lines[i] for i, _, _ in mine}))
                 out["lines"].append([{"number": i, "line": key, "words": n} for i, key, n in mine])
-                out["fingerprint"].append(min((key for _, key, _ in mine), default=None))
+                mine = [key for _, key, _ in mine]
+                out["fingerprint"].append(hash((min(mine), max(mine))) if mine else None)
             return out
 
         return measure
@@ -75,8 +76,9 @@ def judge_quality(docs: DataFrame, host: str = "source", max_documents: int = MA
 
     Lines are compared without regard to case, digits and spacing. A line that
     more than ``max_documents`` different documents of one host have is
-    boilerplate; documents count as different if their smallest line hashes
-    differ, so copies of a document count once and don't condemn each other.
+    boilerplate; documents count as different if their smallest or their greatest
+    line hashes differ, so copies of a document count once and don't condemn each
+    other, and no single line can make all its documents look the same.
     A document is rejected (``kept`` false) if it has fewer than 20 words, if
     over 30 % of its words lie in runs of eight words that it repeats, or if
     boilerplate lines hold more than ``max_boilerplate_percent`` of its words.
