@@ -86,8 +86,7 @@ class CongestionStream:
         sums = placed.groupBy("segment_id", F.date_trunc("minute", "ts").alias("ts")).agg(
             F.sum("n").alias("intensity"), F.sum(F.when(measured, F.col("n"))).alias("measured"),
             F.sum(F.when(measured, F.col("speed") * F.col("n"))).alias("total"))
-        # Queries with state run without adaptive execution, which would otherwise put an hour's few rows into one file.
-        hours = store.append(sums.repartition(store.event_hour()), f"{self.root}/sums", batch_id)
+        hours = store.append(sums, f"{self.root}/sums", batch_id, few_rows=True)
         if hours:
             every = store.read_hours(self.spark, f"{self.root}/sums", hours).groupBy("segment_id", "ts").agg(
                 *[F.sum(c).alias(c) for c in ("intensity", "measured", "total")])

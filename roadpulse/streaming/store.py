@@ -27,13 +27,17 @@ def event_hour(ts: str = "ts"):
     return F.coalesce(F.date_format(F.col(ts), "yyyyMMddHH"), F.lit("__null__"))
 
 
-def append(df: DataFrame, path: str, batch_id: int, ts: str = "ts") -> list[str]:
-    """Store ``df`` under (event hour, batch); returns the event hours written."""
+def append(df: DataFrame, path: str, batch_id: int, ts: str = "ts", few_rows: bool = False) -> list[str]:
+    """Store ``df`` under (event hour, batch); returns the event hours written.
+
+    ``few_rows`` puts each hour into one file. Queries with state need it, since
+    they run without adaptive execution, which otherwise does so where it fits.
+    """
     # Clustering by hour first gives one file per hour and batch instead of one
     # per hour and task, which keeps the later per-hour reads cheap. Hours with
     # more rows than a task should write are split.
     tagged = df.withColumn(HOUR_COL, event_hour(ts)).withColumn(BATCH_COL, F.lit(int(batch_id)))
-    tagged = tagged.hint("rebalance", HOUR_COL).persist()
+    tagged = (tagged.repartition(HOUR_COL) if few_rows else tagged.hint("rebalance", HOUR_COL)).persist()
     hours = [r[0] for r in tagged.select(HOUR_COL).distinct().collect()]  # bounded by the batch's time span
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(HOUR_COL, BATCH_COL).parquet(path))
