@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.texts import LOWER, WordHasher, map_rows, mix, small_side, stored, windows
+from roadpulse.llm.texts import LOWER, WordHasher, map_rows, mix, slices, small_side, stored, windows
 
 #: Shingles, and documents, that one comparison task holds at most (twice as many when two blocks meet).
 BLOCK_SHINGLES, BLOCK_DOCS = 2_000_000, 2_000
@@ -226,8 +226,8 @@ def _compare(members: DataFrame, size: int, percent: int) -> DataFrame:
                                               schema=pa.schema([(c, pa.int64()) for c in ("a", "b", "links")]))
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500).to_pydict()
+            for some in slices(batch):
+                part = some.to_pydict()
                 for name, set_id, block, copies, shingles in zip(part["task"], part["set_id"], part["block"], part["copies"], shingle_sets(hasher, part["text"], size)):
                     if name != task and rows:
                         yield result()

@@ -21,7 +21,7 @@ from roadpulse.session import new_work_dir
 
 #: Rows, and bytes of text, handled at once inside a task, which bounds a worker's memory.
 ROWS_AT_ONCE = 1000
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 2_000_000
 
 #: Largest join side sent to every executor.
 BROADCAST_BYTES = 32_000_000
