@@ -53,6 +53,36 @@ def test_main_text(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
+ARTICLE = ["A heading", "First paragraph, which is long enough, and has some commas, as prose does.", "A short one.", "A linked paragraph of it",
+           "Second long paragraph, after the short one, with more to say, and more commas."]
+ARTICLE_HTML = "<h1>{}</h1><p>{}</p><p>{}</p><p><a href=x>{}</a></p><p>{}</p>".format(*ARTICLE)
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "site no-sidebar", "comment-open", "search-result", "sidebar", "content ad", "related", "k1"])
+@pytest.mark.parametrize("around", ["div", "section", "form"])
+def test_no_class_name_drops_an_article(name, around):
+    page = f"""<body><nav><a href=/>Home</a></nav><{around} class="{name}">{ARTICLE_HTML}</{around}><div class="ad">Buy it, now.</div><footer>Us.</footer></body>"""
+    assert main_text(page).split("\n\n") == ARTICLE
+
+
+def test_main_text_without_telling_names():
+    menu = "".join(f"<li><a href=/{i}>Topic {i}</a>" for i in range(9))
+    page = f"""<div class=a><ul>{menu}</ul></div><div class=b>Buy our things.</div><div class=c>{ARTICLE_HTML}</div><div class=d>All rights reserved.</div>"""
+    assert main_text(page).split("\n\n") == ARTICLE
+    assert main_text(page.replace("First paragraph,", 'First paragraph,<span class="ad">Buy, buy!</span>')).split("\n\n") == ARTICLE
+
+
+def test_comments_longer_than_the_article():
+    comments = "".join(f"<div class='comment'><p>Comment {i}, which goes on, and on, and on, for longer than all of the article does.</p></div>" for i in range(40))
+    assert main_text(f"<div class=x>{ARTICLE_HTML}</div><div id=comments>{comments}</div>").split("\n\n") == ARTICLE
+
+
+def test_many_tag_paths():
+    """Pages of many paths are read like others."""
+    extra = "".join(f"<div class={chr(97 + i % 26) * (1 + i // 26)}><i>x</i></div>" for i in range(80))
+    assert main_text(f"<body>{extra}<div id=c>{ARTICLE_HTML}</div></body>").split("\n\n") == ARTICLE
+
+
 TEXTS = [None, "", " ", "Hello world", "  two  spaces \n\n and\ttabs ", "▁ own ▁▁ marks▁", "naïve 漢字 🙂 ￿", "\0", "x" * 300, "the cat sat on the mat " * 40, " " * 100 + "end", "a\nb" * 50]
 
 
