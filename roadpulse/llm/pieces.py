@@ -1,10 +1,15 @@
-"""SentencePiece encoding by best-scoring segmentation, also of texts too long for one task.
-
-The best segmentation is a chain of max-plus steps. A long text is cut into
-chunks of equal length; each yields a matrix of best scores from any state at
-its start to any state at its end, where the state is how far a piece reaches
-across the cut. The matrices are combined in order, which fixes the state at
-every cut, and then each chunk finds its own pieces.
+"""SentencePiece encoding, also of texts too long for one task.
+
+Unigram models give pieces log probabilities, and the best segmentation is a
+chain of max-plus steps. A long text is cut into chunks of equal length; each
+yields a matrix of best scores from any state at its start to any state at its
+end, where the state is how far a piece reaches across the cut. The matrices
+are combined in order, which fixes the state at every cut, and then each chunk
+finds its own pieces.
+
+Models of merged pairs have an order of merges instead of scores, so no sum of
+scores finds their pieces. Merges never cross the start of a word: such texts
+are encoded word by word, and long ones are cut between words.
 """
 
 from __future__ import annotations
@@ -24,8 +29,8 @@ from roadpulse.llm.texts import ROWS_AT_ONCE, map_rows, powers, stored
 
 #: Characters of one chunk.
 CHUNK = 50_000
-#: Words whose pieces a worker remembers.
-REMEMBERED = 400_000
+#: Words whose pieces a worker remembers, and words it segments at once.
+REMEMBERED, WORDS_AT_ONCE = 200_000, 4_000
 
 SPACE = "▁"
 #: Stands for a U+2581 of the text itself, which is spelled in bytes; no valid text has a lone surrogate.
@@ -50,20 +55,25 @@ def _rolling(codes: np.ndarray) -> np.ndarray:
 
 
 class Pieces:
-    """The vocabulary of a SentencePiece model and the best segmentation with it.
-
-    Unigram models give each piece a log probability. Models of merged pairs
-    only rank pieces; theirs is taken from the rank by Zipf's law.
-    """
+    """The vocabulary of a SentencePiece model and its segmentation of words."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
-
-        model = SentencePieceProcessor(model_file=path)
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+
+        proto = ModelProto()
+        with open(path, "rb") as file:
+            proto.ParseFromString(file.read())
+        proto.normalizer_spec.add_dummy_prefix = False  # texts come marked
+        model = SentencePieceProcessor(model_proto=proto.SerializeToString())
+        if proto.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
+            raise ValueError(f"{path} is neither a unigram model nor one of merged pairs")
+        self.merges = model if proto.trainer_spec.model_type == TrainerSpec.BPE else None
         size = model.vocab_size()
         normal = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        ranked = all(float(model.get_score(i)).is_integer() for i in normal)
-        self.scores = {model.id_to_piece(i): (-math.log(i + 1) if ranked else model.get_score(i), i) for i in normal}
+        self.scores = {model.id_to_piece(i): (model.get_score(i), i) for i in normal}
+        if any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
+            raise ValueError(f"{path} has pieces that reach into the next word")
         self.byte = {int(model.id_to_piece(i)[3:-1], 16): i for i in range(size) if model.is_byte(i)}
         self.spelled = min(s for s, _ in self.scores.values()) - 10
         self.longest = max(map(len, self.scores))
@@ -76,7 +86,8 @@ class Pieces:
         inner = "" if any("\n" in p for p in self.scores) else "\n"
         self.words = re.compile(f"{SPACE}*[^{SPACE}{inner}]+|{SPACE}+|\n")
         self.known: dict[str, tuple[int, ...]] = {}
-        self._index()
+        if not self.merges:
+            self._index()
 
     def _index(self) -> None:
         """Tables that find pieces by the hash of their characters."""
@@ -104,6 +115,17 @@ class Pieces:
         second = self.slots[1, self._slot(hashes, 1)]
         return np.where(known[first] == hashes, first, np.where(known[second] == hashes, second, len(self.hashes)))
 
+    def merge(self, words: list[str]) -> None:
+        """Find the pieces of words by the model's merges. Marks of the text itself are spelled in bytes."""
+        mark = [self.byte[b] for b in SPACE.encode()]
+        parts = [word.split(OWN_MARK) for word in words]
+        found = iter(self.merges.encode(list(chain.from_iterable(parts)), num_threads=1))
+        for word, of_word in zip(words, parts):
+            ids = next(found)
+            for _ in of_word[1:]:
+                ids = ids + mark + next(found)
+            self.known[word] = tuple(ids)
+
     def learn(self, words: list[str]) -> None:
         """Find the pieces of many short words at once, one place of all words after the other."""
         words = sorted(words, key=len, reverse=True)
@@ -176,12 +198,15 @@ class Pieces:
         if len(known) > REMEMBERED:
             known.clear()
         split = [self.words.findall(text) for text in marked]
-        if new := set(chain.from_iterable(split)).difference(known):
-            if short := [w for w in new if len(w) <= SHORT]:
-                self.learn(short)
-            for word in new:
-                if len(word) > SHORT:
-                    known[word] = tuple(self.ids(word, self.best(word)[1]))
+        new = list(set(chain.from_iterable(split)).difference(known))
+        short = [] if self.merges else [w for w in new if len(w) <= SHORT]
+        for at in range(0, len(new) if self.merges else 0, WORDS_AT_ONCE):
+            self.merge(new[at : at + WORDS_AT_ONCE])
+        for at in range(0, len(short), WORDS_AT_ONCE):
+            self.learn(short[at : at + WORDS_AT_ONCE])
+        for word in new:
+            if word not in known:
+                known[word] = tuple(self.ids(word, self.best(word)[1]))
         return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -251,8 +276,41 @@ def cut_states(matrices: list[np.ndarray]) -> list[int]:
     return states[::-1]
 
 
-def _long_texts(docs: DataFrame, model: str, chunk: int) -> DataFrame:
-    """Encode texts of more than one chunk: row, doc_id and ids."""
+def _joined(parts: DataFrame) -> DataFrame:
+    """Put the ids of a text's chunks together."""
+    return parts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts")).select(
+        "doc_id", F.flatten("parts.ids").alias("ids"))
+
+
+def _cut_between_words(docs: DataFrame, model: str, chunk: int) -> DataFrame:
+    """Encode texts of more than one chunk with a model of merged pairs: doc_id and ids."""
+    def cut():
+        word = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+
+        def chunks(rows: dict) -> dict:
+            out = {c: [] for c in ("row", "doc_id", "chunk", "text")}
+            for row, doc, text in zip(rows["row"], rows["doc_id"], map(_marked, rows["text"])):
+                at = k = 0
+                while at < len(text):
+                    found = word.search(text, at + chunk)
+                    end = found.start() if found else len(text)
+                    for name, value in zip(out, (row, doc, k, text[at:end].encode("utf-8", "surrogatepass"))):
+                        out[name].append(value)
+                    at, k = end, k + 1
+            return out
+
+        return chunks
+
+    def find():
+        pieces = load_pieces(model)
+        return lambda rows: {**rows, "ids": pieces.encode([t.decode("utf-8", "surrogatepass") for t in rows["text"]])}
+
+    parts = map_rows(docs, cut, "row long, doc_id long, chunk int, text binary").repartition("row", "chunk")
+    return _joined(map_rows(parts, find, "row long, doc_id long, chunk int, ids array<int>"))
+
+
+def _cut_anywhere(docs: DataFrame, model: str, chunk: int) -> DataFrame:
+    """Encode texts of more than one chunk with a unigram model: doc_id and ids."""
     def cut():
         pieces = load_pieces(model)
 
@@ -289,17 +347,17 @@ def _long_texts(docs: DataFrame, model: str, chunk: int) -> DataFrame:
     parts = stored(map_rows(docs, cut, "row long, doc_id long, chunk int, length int, text binary, matrix binary"), "chunks")
     states = parts.select("row", "chunk", "matrix").groupBy("row").applyInArrow(trace, "row long, chunk int, enter int, leave int")
     found = map_rows(parts.drop("matrix").join(states, ["row", "chunk"]), find, "row long, doc_id long, chunk int, ids array<int>")
-    return found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts")).select(
-        "doc_id", F.flatten("parts.ids").alias("ids"))
+    return _joined(found)
 
 
 def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
-    """Encode texts with a SentencePiece model's vocabulary: doc_id, n_tokens and ids.
+    """Encode texts with a SentencePiece model: doc_id, n_tokens and ids.
 
-    ``model`` is the path of the model file on every machine. The pieces are
-    those of the highest total score; characters without a piece are spelled in
-    bytes, so decoding gives the text back exactly. NULL and empty texts have
-    no tokens. Each document row gives one row.
+    ``model`` is the path of the model file on every machine. The ids are those
+    the model was made for, so a language model trained with it can read them,
+    but texts are never normalised: characters without a piece, and a U+2581 of
+    the text itself, are spelled in bytes, and decoding gives the text back
+    exactly. NULL and empty texts have no tokens. Each document row gives one row.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -317,7 +375,8 @@ def encode_texts(docs: DataFrame, model: str, chunk: int = CHUNK) -> DataFrame:
     long = F.coalesce(F.length("text"), F.lit(0)) >= chunk
     short = map_rows(rows.where(~long), start, "doc_id long, ids array<int>")
     numbered = rows.where(long).withColumn("row", F.monotonically_increasing_id())
-    return short.unionByName(_long_texts(numbered, model, chunk)).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    long_texts = _cut_between_words if load_pieces(model).merges else _cut_anywhere
+    return short.unionByName(long_texts(numbered, model, chunk)).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 def decode_texts(encoded: DataFrame, model: str) -> DataFrame:

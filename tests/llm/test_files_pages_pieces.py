@@ -1,10 +1,12 @@
 """Token files, page texts and piece ids, on small inputs made up for the tests."""
 
+import math
 import os
 import random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from roadpulse.llm.main_text import extract_main_text, main_text
 from roadpulse.llm.pieces import Pieces, decode_texts, encode_texts
@@ -86,33 +88,58 @@ def test_many_tag_paths():
 TEXTS = [None, "", " ", "Hello world", "  two  spaces \n\n and\ttabs ", "▁ own ▁▁ marks▁", "naïve 漢字 🙂 ￿", "\0", "x" * 300, "the cat sat on the mat " * 40, " " * 100 + "end", "a\nb" * 50]
 
 
-def test_pieces_round_trip_and_chunks_agree(spark):
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    whole = {r.doc_id: r.ids for r in encode_texts(docs, MODEL).collect()}
-    pieces = Pieces(MODEL)
-    score = lambda ids: sum(pieces.scores[pieces.bytes[i].decode().replace(" ", "▁")][0] for i in ids if i not in pieces.byte.values())
-    for chunk in (20, 64):
-        encoded = encode_texts(docs, MODEL, chunk)
-        for r in decode_texts(encoded, MODEL).collect():
-            assert r.text == (TEXTS[r.doc_id] or "") and r.n_tokens == len(r.ids)
-            assert score(r.ids) == pytest.approx(score(whole[r.doc_id]))
-    assert encode_texts(docs.limit(0), MODEL).collect() == []
-
-
-def test_pieces_are_those_of_a_unigram_model():
-    """The library's own unigram search finds the same score with the same piece scores."""
-    import sentencepiece
+@pytest.fixture(scope="module")
+def unigram(tmp_path_factory):
+    """A unigram model of the same pieces, with scores made up by Zipf's law."""
     from sentencepiece import sentencepiece_model_pb2 as proto
 
-    pieces, model = Pieces(MODEL), proto.ModelProto()
+    model = proto.ModelProto()
     with open(MODEL, "rb") as file:
         model.ParseFromString(file.read())
-    model.trainer_spec.model_type = 1
+    model.trainer_spec.model_type = proto.TrainerSpec.UNIGRAM
     for i, piece in enumerate(model.pieces):
-        if piece.piece in pieces.scores:
-            piece.score = pieces.scores[piece.piece][0]
-    other = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
-    total = lambda ids: sum(pieces.scores[other.id_to_piece(i)][0] for i in ids)
-    for text in ("Hello world", "the cat sat on the mat", "internationalisation of thththon ereand", "x" * 50):
+        piece.score = -math.log(i + 1) if piece.type == 1 else 0
+    path = tmp_path_factory.mktemp("model") / "unigram.model"
+    path.write_bytes(model.SerializeToString())
+    return str(path)
+
+
+def encode_all(spark, model, *chunk):
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
+    encoded = encode_texts(docs, model, *chunk)
+    decoded = decode_texts(encoded, model).collect()
+    assert all(r.text == (TEXTS[r.doc_id] or "") and r.n_tokens == len(r.ids) for r in decoded)
+    return {r.doc_id: r.ids for r in decoded}
+
+
+def test_ids_of_merged_pairs_are_the_models_own(spark):
+    library = SentencePieceProcessor(model_file=MODEL)
+    expected = {i: library.encode(t) if t else [] for i, t in enumerate(TEXTS) if "▁" not in (t or "")}
+    for chunk in ((), (20,), (64,)):
+        found = encode_all(spark, MODEL, *chunk)
+        assert len(found) == len(TEXTS) and {i: found[i] for i in expected} == expected
+    assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), MODEL).collect() == []
+
+
+def test_ids_of_documents_are_the_models_own(spark):
+    library = SentencePieceProcessor(model_file=MODEL)
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    texts = {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").collect()}
+    for r in encode_texts(docs, MODEL, 5_000).collect():
+        assert "▁" in texts[r.doc_id] or r.ids == (library.encode(texts[r.doc_id]) if texts[r.doc_id] else [])
+
+
+def test_chunks_of_unigram_texts_agree(spark, unigram):
+    pieces, whole = Pieces(unigram), encode_all(spark, unigram)
+    score = lambda ids: sum(pieces.scores[pieces.bytes[i].decode().replace(" ", "▁")][0] for i in ids if i not in pieces.byte.values())
+    for chunk in (20, 64):
+        for i, ids in encode_all(spark, unigram, chunk).items():
+            assert score(ids) == pytest.approx(score(whole[i]))
+
+
+def test_unigram_pieces_have_the_best_score(unigram):
+    pieces, library = Pieces(unigram), SentencePieceProcessor(model_file=unigram)
+    total = lambda ids: sum(library.get_score(i) for i in ids)
+    for text in ("Hello world", "the cat sat on the mat", "internationalisation of thththton ereand", "x" * 50):
         mine = pieces.encode(["▁" + text.replace(" ", "▁")])[0]
-        assert total(mine) == pytest.approx(total(other.encode(text)), rel=1e-5)
+        assert total(mine) == pytest.approx(total(library.encode(text)), rel=1e-5)
