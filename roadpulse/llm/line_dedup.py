@@ -2,8 +2,8 @@
 
 Two edits leave at least one of three segments of a line unchanged, and almost
 in its place. Segments are indexed by a class of line lengths. Lines that share
-one are compared if they also agree in their numbers of each kind of character,
-up to what two edits change.
+one are compared if they also agree in their numbers of each kind of character
+and of each pair of characters, up to what two edits change.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ PARTS = MAX_EDITS + 1
 #: Kinds of characters that are counted; a character's code decides.
 KINDS = 8
 
+#: 64-bit numbers that tell whether a line has each pair of characters an odd number of times, and the pairs that an edit changes at most.
+MASKS, PAIRS_PER_EDIT = 2, 4
+
 #: How often two lines are halved to find what they have in common at either end.
 HALVINGS = 7
 
@@ -50,15 +53,34 @@ def _entries(lines: DataFrame, *more: str) -> DataFrame:
     return lines.withColumn("size", F.explode(sizes)).select("hash", *more, F.explode(entries).alias("entry"))
 
 
-def _counts(line: Column) -> Column:
-    """How many characters of each kind a line has."""
-    kinds = F.transform(F.split(line, ""), lambda c: F.ascii(c) % KINDS)
+def _sketch(line: Column) -> Column:
+    """How many characters of each kind a line has, and which pairs of characters an odd number of times."""
+    codes = F.transform(F.split(line, ""), F.ascii)
+    bits = F.zip_with(codes, F.slice(codes, 2, F.length(line)), lambda a, b: F.pmod(F.hash(a, b), F.lit(64 * MASKS)))
+    one = F.lit(1).cast("long")
+
+    def parities(k: int) -> Column:
+        own = F.filter(bits, lambda bit: F.shiftright(bit, 6) == k)
+        # shifting takes the bit's number modulo 64
+        return F.aggregate(own, F.lit(0).cast("long"), lambda mask, bit: mask.bitwiseXOR(F.call_function("shiftleft", one, bit)))
+
+    return F.struct(*_counts(codes), *[parities(k).alias(f"mask{k}") for k in range(MASKS)])
+
+
+def _counts(codes: Column) -> list[Column]:
+    kinds = F.transform(codes, lambda code: code % KINDS)
     count = lambda kind: F.size(F.filter(kinds, lambda k: k == kind))
-    return F.struct(*[count(kind).alias(f"kind{kind}") for kind in range(KINDS)])
+    return [count(kind).alias(f"kind{kind}") for kind in range(KINDS)]
+
 
+def _may_be_near(a: str, b: str, edits: int) -> Column:
+    """Whether two sketches can be those of lines within some edits.
 
-def _counts_differ(a: str, b: str) -> Column:
-    return sum((F.abs(F.col(f"{a}.kind{k}") - F.col(f"{b}.kind{k}")) for k in range(KINDS)), F.lit(0))
+    An edit replaces one character by another at most, which changes two counts and four pairs.
+    """
+    counts = sum((F.abs(F.col(f"{a}.kind{k}") - F.col(f"{b}.kind{k}")) for k in range(KINDS)), F.lit(0))
+    pairs = sum((F.bit_count(F.col(f"{a}.mask{k}").bitwiseXOR(F.col(f"{b}.mask{k}"))) for k in range(MASKS)), F.lit(0))
+    return (counts <= 2 * edits) & (pairs <= PAIRS_PER_EDIT * edits)
 
 
 def _differing_middles(pairs: DataFrame) -> DataFrame:
@@ -114,13 +136,12 @@ def find_repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_length: int
     shared = small_side(entries.groupBy("entry").agg(F.min("hash").alias("one"), F.max("hash").alias("other")).where("one <> other").select("entry"), "shared-segments")
     wanted = small_side(entries.join(shared, "entry", "left_semi").select("hash").distinct(), "lines-to-compare")
     texts = stored(_first_lines(long.join(wanted, "hash", "left_semi"), again).select(
-        "hash", place.alias("place"), "line", _counts(F.col("line")).alias("counts")), "line-texts")
-    entries = _entries(texts, "counts")
-    others = entries.withColumnsRenamed({"hash": "other", "counts": "other_counts"})
-    # an edit replaces one character by another at most, which changes two counts
-    near = (F.col("hash") < F.col("other")) & (_counts_differ("counts", "other_counts") <= 2 * edits)
+        "hash", place.alias("place"), "line", _sketch(F.col("line")).alias("sketch")), "line-texts")
+    entries = _entries(texts, "sketch")
+    others = entries.withColumnsRenamed({"hash": "other", "sketch": "other_sketch"})
+    near = (F.col("hash") < F.col("other")) & _may_be_near("sketch", "other_sketch", edits)
     met = entries.join(others, "entry").where(near).select("hash", "other").distinct()
-    texts = texts.drop("counts")
+    texts = texts.drop("sketch")
     pairs = (met.join(texts, "hash").withColumnsRenamed({"line": "a", "place": "at"}).drop("hash").withColumnRenamed("other", "hash")
              .join(texts, "hash").select(F.greatest("at", "place").alias("later"), "a", F.col("line").alias("b")))
     # a condition on the pairs themselves would be computed anew for every cut
