@@ -25,8 +25,8 @@ from roadpulse.llm.texts import LOWER, WordHasher, map_rows, mix, slices, small_
 #: Shingles, and documents, that one comparison task holds at most (twice as many when two blocks meet).
 BLOCK_SHINGLES, BLOCK_DOCS = 2_000_000, 2_000
 
-#: What an empty segment costs against one more index entry.
-EMPTY_COST = 20
+#: What an empty segment that can't be left out costs against one more index entry.
+EMPTY_COST = 60
 
 _NONE = np.zeros(0, dtype=np.uint64)
 
@@ -34,7 +34,7 @@ _NONE = np.zeros(0, dtype=np.uint64)
 class Allocation(NamedTuple):
     segments: int
     near: int  # of them, those that also match with one shingle more or less
-    spare: int  # agreeing empty segments that can be left out
+    spare: int  # differences that agreeing small segments can make up for, so that these can be left out
 
 
 def shingle_sets(hasher: WordHasher, texts: list[str | None], size: int) -> Iterator[np.ndarray]:
@@ -57,7 +57,7 @@ class SizeBands:
     """Ranges of set sizes that are joined together, so that each linked pair meets in one of them."""
 
     def __init__(self, percent: int):
-        self.percent, self.growth = percent, max(1.5, 100 / percent)
+        self.percent, self.growth = percent, max(1.25, 100 / percent)
 
     def low(self, band: int) -> int:
         return math.ceil(self.growth**band)
@@ -78,15 +78,13 @@ class SizeBands:
             return None
         found = []
         for share in (0, 0.25, 0.5, 0.75, 1):
-            spare = 0
-            for _ in range(6):
+            for spare in range(0, 2 * most + 4, 1 + most // 16):
                 needed = most + 1 + spare
                 segments = math.ceil(needed / (1 + share))
                 near, size = needed - segments, self.low(band) / segments
-                empty = math.exp(-size) * (segments - near + 2 * near * (1 + size))
-                plan = Allocation(segments, near, spare)
-                spare = math.ceil(empty + 4 * math.sqrt(empty))
-            found.append((segments + near * size + EMPTY_COST * empty, plan))
+                empty = math.exp(-size) * (segments + near * (1 + size))
+                kept = max(0, empty + 2 * math.sqrt(empty) - spare)
+                found.append((segments + near * size + EMPTY_COST * kept, Allocation(segments, near, spare)))
         return min(found)[1]
 
 
@@ -106,15 +104,13 @@ def segment_keys(shingles: np.ndarray, bands: SizeBands) -> np.ndarray:
         segment = (shingles % np.uint64(plan.segments)).astype(np.int64)
         sizes = np.bincount(segment, minlength=plan.segments)
         sums = mix(np.arange(plan.segments, dtype=np.uint64) + np.uint64((band + 1) << 32))
-        empty = sums.copy()
         np.add.at(sums, segment, mixed)
         near = segment < plan.near
         entries = np.concatenate((sums, sums[segment[near]] - mixed[near]))
-        weak = (sizes[plan.near :] == 0).sum() + 2 * (sizes[: plan.near] <= 1).sum()
-        if weak <= plan.spare:
-            places = np.concatenate((np.arange(plan.segments), segment[near]))
-            entries = entries[entries != empty[places]]
-        keys.append(mix(entries))
+        held = np.concatenate((sizes, sizes[segment[near]] - 1))
+        # matches of entries below this size make up for no more than the spare differences, so a linked set has a larger one in common
+        least = np.partition(np.concatenate((sizes, sizes[: plan.near] - 1)), plan.spare)[plan.spare]
+        keys.append(mix(entries[held >= least]))
     return np.unique(np.concatenate(keys)) if keys else _NONE
 
 

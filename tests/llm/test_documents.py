@@ -4,13 +4,14 @@ import random
 import re
 from math import isclose, log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.decontamination import drop_contaminated, find_benchmark_passages
 from roadpulse.llm.hilbert_shards import hilbert_index, shard_by_rows
-from roadpulse.llm.jaccard_join import keep_one_of_each_group, similar_documents
+from roadpulse.llm.jaccard_join import SizeBands, keep_one_of_each_group, segment_keys, similar_documents
 from roadpulse.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from roadpulse.llm.pitman_yor import score_texts
 from roadpulse.llm.quality_rules import apply_quality_rules, judge_quality
@@ -128,6 +129,21 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch, texts):
     assert {r.doc_id: tuple(r) for r in similar_documents(docs, 2, 50).collect()} == whole
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_index_misses_no_link_and_is_smaller_than_the_sets(percent):
+    rng, bands, entries, shingles = np.random.default_rng(5), SizeBands(percent), 0, 0
+    for size in [5, 12, 20, 40, 90, 150, 240, 300, 500, 700, 1000, 1500] * 20:
+        whole = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        common = -(-percent * size // 100)
+        left = rng.choice(whole, rng.integers(common, size + 1), replace=False)
+        more = rng.integers(0, 2**63, 100 * len(left) // percent - size, dtype=np.uint64)
+        keys = segment_keys(whole, bands)
+        other = np.unique(np.concatenate((left, more)))
+        assert np.array_equal(whole, other) or len(np.intersect1d(keys, segment_keys(other, bands)))
+        entries, shingles = entries + len(keys), shingles + size
+    assert entries < 0.75 * shingles
+
+
 def test_repeated_passages(docs, texts):
     words = [WORD.findall(t or "") for t in texts]
     first = {}
@@ -226,8 +242,6 @@ def test_shards(docs, texts, no_docs):
 
 
 def test_hilbert_curve_steps_to_neighbours():
-    import numpy as np
-
     cells = np.array([(x, y, z) for x in range(8) for y in range(8) for z in range(8)])
     order = np.argsort(index := hilbert_index(cells, 3))
     assert sorted(index) == list(range(512)) and (np.abs(np.diff(cells[order], axis=0)).sum(axis=1) == 1).all()
