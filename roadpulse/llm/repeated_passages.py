@@ -46,17 +46,11 @@ def _after_first(runs: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return out
 
 
-def _by_document(owners: np.ndarray, places: np.ndarray) -> dict:
-    """Word positions as one list for each document."""
-    order = np.lexsort((places, owners))
-    owners, places = owners[order], places[order]
-    starts = np.flatnonzero(np.concatenate(([True], owners[1:] != owners[:-1]))) if len(owners) else np.zeros(0, int)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(owners)), pa.int32()), pa.array(places.astype(np.int32)))
-    return {"doc_id": pa.array(owners[starts]), "places": lists}
-
-
 def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id and the positions at which runs start that an earlier document has too."""
+    """A row (doc_id, place) for each word at which a run starts that an earlier document has too.
+
+    Lists for each document would come in as many pieces as there are parts.
+    """
     parts = 1 + text_bytes(docs) // BYTES_PER_PART
 
     def start():
@@ -99,12 +93,12 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
         owners, places = gather(False)
         again = _after_first(_unpacked([r for r in columns["runs"] if r], 7), owners)
         known_owners, known_places = gather(True)
-        return pa.table(_by_document(np.concatenate((owners[again], known_owners)),
-                                     np.concatenate((places[again], known_places))))
+        return pa.table({"doc_id": np.concatenate((owners[again], known_owners)),
+                         "place": np.concatenate((places[again], known_places)).astype(np.int32)})
 
     dealt = map_rows(docs.select(F.col("doc_id").cast("long"), "text"), start,
                      "part long, found boolean, runs binary, places binary, owners binary, lengths binary")
-    return dealt.groupBy("part").applyInArrow(settle, "doc_id long, places array<int>")
+    return dealt.groupBy("part").applyInArrow(settle, "doc_id long, place int")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
@@ -122,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     lose the words that any of them loses.
     """
     starts = (_repeated_runs(docs, length).groupBy("doc_id")
-              .agg(F.flatten(F.collect_list("places")).alias("places"))
+              .agg(F.collect_list("place").alias("places"))
               .select(F.col("doc_id").alias("_owner"), "places"))
     marked = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
         small_side(starts, "repeated-runs"), F.coalesce("doc_id", F.lit(int(LAST))) == F.col("_owner"), "left")

@@ -15,7 +15,7 @@ from roadpulse.llm.jaccard_join import SizeBands, keep_one_of_each_group, segmen
 from roadpulse.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from roadpulse.llm.pitman_yor import score_texts
 from roadpulse.llm.quality_rules import apply_quality_rules, judge_quality
-from roadpulse.llm.repeated_passages import remove_repeated_passages
+from roadpulse.llm.repeated_passages import _repeated_runs, remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, row int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -144,6 +144,13 @@ def test_index_misses_no_link_and_is_smaller_than_the_sets(percent):
     assert entries < 0.75 * shingles
 
 
+def test_repeated_passages_come_in_as_many_rows_from_more_parts(docs, monkeypatch):
+    found = lambda: sorted(map(tuple, _repeated_runs(docs, 13).collect()))
+    whole = found()
+    monkeypatch.setattr("roadpulse.llm.repeated_passages.BYTES_PER_PART", 2_000)
+    assert found() == whole
+
+
 def test_repeated_passages(docs, texts):
     words = [WORD.findall(t or "") for t in texts]
     first = {}
