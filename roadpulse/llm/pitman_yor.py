@@ -1,9 +1,10 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Each token is a customer in the restaurant of its context, the class of the
-token before it. Tables of all context restaurants are the customers of one
-shared parent, whose own new tables are words never seen. Seating is sampled by
-Gibbs sweeps, word by word and in parallel, and averaged.
+Each token is a customer in the restaurant of its context, the token before it.
+Tables of all context restaurants are the customers of one shared parent, whose
+own new tables are words never seen. Seating is sampled by Gibbs sweeps: in each
+sweep all restaurants seat their customers in parallel, given the totals that the
+sweep before left.
 """
 
 from __future__ import annotations
@@ -13,164 +14,200 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.texts import LOWER, WordHasher, map_rows, mix, stored
+from roadpulse.llm.texts import LOWER, WordHasher, map_rows, mix, slices, stored
 
-#: Classes of the token before; the low bits of a word's hash.
-CONTEXTS = 16
-CLASS = np.uint64(CONTEXTS - 1)
-
-#: Strength of every restaurant, and the Gibbs sweeps: those left out, those averaged.
+#: Strength of every restaurant, the sweeps, and the seatings averaged in each.
 STRENGTH = 1.0
-BURN_IN, SWEEPS = 3, 5
+SWEEPS, SEATINGS = 2, 5
+
+#: The most frequent words and pairs, which every task holds; all others are looked up by joins.
+HELD_WORDS, HELD_PAIRS = 200_000, 500_000
 
-#: The most frequent words, which every task holds; all others are looked up by a join.
-HELD_WORDS = 200_000
+#: Tokens that a counting task takes at once.
+TOKENS_AT_ONCE = 1_000_000
 
-#: Distinct counts that a counting task gathers before it passes them on.
-COUNTS_AT_ONCE = 2_000_000
+#: Frequent words are numbered from 0, all others go by their hash with this bit set.
+RARE = 1 << 62
 
 END = mix(np.array([0x656E64], np.uint64))[0]
 
 
 class Totals(NamedTuple):
-    customers: list[float]  # of each context
-    tables: list[float]
-    parent_customers: float
-    words: int
     tokens: int
+    words: int
+    parent_customers: float
     discount: float
     parent_discount: float
 
-    def new_table(self) -> np.ndarray:
-        """The probability of a new table in each context."""
-        return (STRENGTH + self.discount * np.array(self.tables)) / (np.array(self.customers) + STRENGTH)
-
-    def new_word(self) -> float:
-        return (STRENGTH + self.parent_discount * self.words) / (self.parent_customers + STRENGTH)
 
-
-def _tokens(hasher: WordHasher, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words and contexts of all tokens, an end after each text, and the text each belongs to."""
+def _tokens(hasher: WordHasher, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens, an end after each text, and the text each belongs to."""
     hashes, firsts = hasher(texts)
-    tokens = np.insert(hashes, firsts[1:], END)
-    before = np.concatenate(([END], tokens[:-1]))
-    return tokens & ~CLASS, before & CLASS, np.repeat(np.arange(len(texts)), np.diff(firsts) + 1)
+    return np.insert(hashes, firsts[1:], END), np.repeat(np.arange(len(texts)), np.diff(firsts) + 1)
+
+
+def _numbered(tokens: np.ndarray, frequent: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts and words of tokens that follow an end."""
+    tokens = np.concatenate(([END], tokens))
+    words = ((tokens & np.uint64(RARE - 1)) | np.uint64(RARE)).view(np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
+        words = np.where(frequent[at] == tokens, numbers[at], words)
+    return words[:-1], words[1:]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of whole texts, many texts at a time."""
+    hasher, held = WordHasher(LOWER), []
+    for batch in batches:
+        for part in slices(batch):
+            held.append(_tokens(hasher, part.column("text").to_pylist())[0])
+            if sum(map(len, held)) >= TOKENS_AT_ONCE:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
+    """hash and n of every word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _blocks(batches):
+            words, n = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
+    return docs.select("text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """word, context and n, added up within each task as far as its memory allows."""
+
+def _count_pairs(docs: DataFrame, frequent: Broadcast) -> DataFrame:
+    """context, word and times of every pair of consecutive tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, keys, counts = WordHasher(LOWER), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for tokens in _blocks(batches):
+            contexts, words = _numbered(tokens, *frequent.value)
+            _, first, n = np.unique(mix(contexts.view(np.uint64)) + words.view(np.uint64), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(contexts[first]), pa.array(words[first]), pa.array(n)], names=["context", "word", "times"])
+
+    return (docs.select("text").mapInArrow(run, "context long, word long, times long")
+            .groupBy("context", "word").agg(F.sum("times").alias("times")))
+
+
+def _most_frequent(counts: DataFrame, n: str, most: int) -> DataFrame:
+    """The rows with the largest counts, at most about as many as asked for."""
+    rows = counts.count()
+    if rows <= most:
+        return counts
+    return counts.where(F.col(n) > counts.agg(F.percentile_approx(n, 1 - most / rows, 100_000)).first()[0])
+
 
-        def batch() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array((keys & ~CLASS).view(np.int64)), pa.array((keys & CLASS).astype(np.int32)), pa.array(counts)],
-                                              names=["word", "context", "n"])
+def _served(pairs: DataFrame, tables: Column) -> DataFrame:
+    """Tables that serve each word, and tables in each word's own restaurant."""
+    none = F.lit(0.0)
+    tables = tables.cast("double")
+    return (pairs.select(F.inline(F.array(F.struct(F.col("word").alias("id"), tables.alias("served"), none.alias("tables")),
+                                          F.struct(F.col("context").alias("id"), none.alias("served"), tables.alias("tables")))))
+            .groupBy("id").agg(F.sum("served").alias("served"), F.sum("tables").alias("tables")))
 
-        for rows in batches:
-            for at in range(0, rows.num_rows, 2000):
-                words, contexts, _ = _tokens(hasher, rows.column("text").slice(at, 2000).to_pylist())
-                new, n = np.unique(words | contexts, return_counts=True)
-                keys, where = np.unique(np.concatenate((keys, new)), return_inverse=True)
-                counts = np.bincount(where, weights=np.concatenate((counts, n)), minlength=len(keys)).astype(np.int64)
-                if len(keys) > COUNTS_AT_ONCE:
-                    yield batch()
-                    keys, counts = keys[:0], counts[:0]
-        if len(keys):
-            yield batch()
 
-    return docs.select("text").mapInArrow(run, "word long, context int, n long")
+def _with_words(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Add the context's hash, customers and tables, and the word's hash, n and served to each pair.
+
+    Frequent words are broadcast, so that only pairs with a rare one are shuffled.
+    """
+    def add(pairs: DataFrame, words: DataFrame) -> DataFrame:
+        contexts = words.select(F.col("id").alias("context"), F.col("hash").alias("context_hash"), F.col("n").alias("customers"), F.col("tables").alias("context_tables"))
+        words = words.select(F.col("id").alias("word"), F.col("hash").alias("word_hash"), "n", "served")
+        return pairs.join(contexts, "context", "left").join(words, "word", "left")
+
+    frequent = (F.col("context") < RARE) & (F.col("word") < RARE)
+    return add(pairs.where(frequent), words.where(F.col("id") < RARE).hint("broadcast")).unionByName(add(pairs.where(~frequent), words))
+
+
+def _shared(totals: Totals) -> Column:
+    """The probability of a word in the parent restaurant; all words never seen count as one."""
+    seen = F.when(F.col("served") > 0, F.col("served") - totals.parent_discount)
+    return F.coalesce(seen, F.lit(STRENGTH + totals.parent_discount * totals.words)) / (totals.parent_customers + STRENGTH)
+
+
+def _pull(totals: Totals) -> Column:
+    """The weight of a new table in a context."""
+    return STRENGTH + totals.discount * F.coalesce("context_tables", F.lit(0.0))
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _probability(totals: Totals) -> Column:
+    """The probability of a word after its context."""
+    own = F.coalesce(F.col("times") - totals.discount * F.col("seats"), F.lit(0.0))
+    return (own + _pull(totals) * _shared(totals)) / (F.coalesce("customers", F.lit(0)) + STRENGTH)
+
+
+def seat(customers: np.ndarray, pull: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
     """Seat customers who all eat one dish, and return the number of its tables.
 
     ``pull`` is the weight of opening a new table. Customers come in blocks
     that grow with those seated, and the chance is the same within a block.
+    Chance comes from the seeds, so it doesn't depend on the order of rows.
     """
     tables, seated = np.ones(len(customers), np.int64), np.ones(len(customers), np.int64)
     while len(left := np.flatnonzero(seated < customers)):
         block = np.minimum(np.maximum(1, seated[left] // 8), customers[left] - seated[left])
         known = seated[left] + block / 2 - 0.5 - discount * tables[left]
-        tables[left] += rng.binomial(block, pull[left] / (pull[left] + known))
+        chance = (mix(seeds[left] + seated[left].astype(np.uint64)) >> np.uint64(11)) / 2.0**53
+        tables[left] += np.floor(block * pull[left] / (pull[left] + known) + chance).astype(np.int64)
         seated[left] += block
     return tables
 
 
-def _seated(words: DataFrame, totals: Totals) -> DataFrame:
-    """Average tables of each word in each context, given the totals of all restaurants."""
-    pulls = STRENGTH + totals.discount * np.array(totals.tables)
-
+def _seated(pairs: DataFrame, totals: Totals) -> DataFrame:
+    """Average tables (seats) of each pair, given the totals of all restaurants."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seats = batch.column("seats")
-            sizes = seats.value_lengths().to_numpy(zero_copy_only=False)
-            contexts, n = (seats.flatten().field(c).to_numpy() for c in ("context", "n"))
-            word = np.repeat(np.arange(len(sizes)), sizes)
-            rng = np.random.default_rng(abs(batch.column("word")[0].as_py()) if len(sizes) else 0)
-            tables, total = np.ones(len(n), np.int64), np.zeros(len(n))
-            for sweep in range(BURN_IN + SWEEPS):
-                served = np.bincount(word, tables, len(sizes))
-                shared = (served - totals.parent_discount) / (totals.parent_customers + STRENGTH)
-                tables = seat(n, pulls[contexts] * shared[word], totals.discount, rng)
-                total += tables if sweep >= BURN_IN else 0
-            seats = pa.StructArray.from_arrays([pa.array(contexts), pa.array(n), pa.array(total / SWEEPS)], ["context", "n", "tables"])
-            ends = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(np.bincount(word, n, len(sizes)).astype(np.int64)),
-                                              pa.ListArray.from_arrays(ends, seats)], names=["word", "n", "seats"])
-
-    return words.select("word", "seats").mapInArrow(run, "word long, n long, seats array<struct<context:int,n:long,tables:double>>")
-
-
-def _totals(words: DataFrame, tables: str) -> Totals:
-    """Add up all restaurants. ``tables`` is the expression for the tables of one seat."""
-    seats = words.select(F.inline("seats"))
-    by_context = {r["context"]: r for r in seats.groupBy("context").agg(
-        F.sum("n").alias("n"), F.sum(F.expr(tables)).alias("t"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()}
-    spread = words.agg(F.count("*").alias("words"), F.count_if(F.size("seats") == 1).alias("once"), F.count_if(F.size("seats") == 2).alias("twice")).first()
-    column = lambda c: [float(by_context[u][c]) if u in by_context else 0.0 for u in range(CONTEXTS)]
-    # the usual estimate from words seen once and twice
-    discount = lambda once, twice: min(0.95, max(0.05, once / (once + 2 * twice))) if once else 0.5
-    return Totals(column("n"), column("t"), sum(column("t")), spread["words"], int(sum(column("n"))),
-                  discount(sum(column("once")), sum(column("twice"))), discount(spread["once"], spread["twice"]))
-
-
-def train(docs: DataFrame) -> tuple[DataFrame, Totals]:
-    """Seat all tokens of the texts. Returns a row per word (word, n, shared, seats) and the totals.
-
-    ``shared`` is the word's probability in the parent restaurant, and the
-    ``own`` of a seat what its context adds. No rows if there are no texts.
+            times, pull, context, word = (batch.column(c).to_numpy() for c in ("times", "pull", "context_hash", "word_hash"))
+            seeds = mix(mix(context.view(np.uint64)) + word.view(np.uint64))
+            tables = sum(seat(times, pull, totals.discount, mix(seeds + np.uint64(k))) for k in range(SEATINGS))
+            yield pa.RecordBatch.from_arrays([batch.column("context"), batch.column("word"), batch.column("times"), pa.array(tables / SEATINGS)],
+                                             names=["context", "word", "times", "seats"])
+
+    return (pairs.select("context", "word", "times", (_pull(totals) * _shared(totals)).alias("pull"), "context_hash", "word_hash")
+            .mapInArrow(run, "context long, word long, times long, seats double"))
+
+
+def train(docs: DataFrame) -> tuple[DataFrame, DataFrame, Totals, Broadcast]:
+    """Seat all tokens of the texts.
+
+    Returns the pairs of consecutive tokens (context, word, times, seats), the
+    words (id, hash, n, served, tables), the totals, and the numbers of frequent words.
     """
-    counts = (_counts(docs).repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-              .groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("seats")))
-    counts = stored(counts, "word-counts")
-    first = _totals(counts, "1")
-    settled = {r["context"]: r["t"] for r in _seated(counts, first).select(F.inline("seats")).groupBy("context").agg(F.sum("tables").alias("t")).collect()}
-    settled = first._replace(tables=[settled.get(u, 0.0) for u in range(CONTEXTS)], parent_customers=sum(settled.values()))
-    words = stored(_seated(counts, settled), "seating")
-    totals = _totals(words, "tables")
-    customers = F.array(*[F.lit(c + STRENGTH) for c in totals.customers])
-    served = F.aggregate("seats", F.lit(0.0), lambda total, s: total + s["tables"])
-    own = F.transform("seats", lambda s: F.struct(
-        s["context"].alias("context"), ((s["n"] - totals.discount * s["tables"]) / F.get(customers, s["context"])).alias("own")))
-    return words.select("word", "n", ((served - totals.parent_discount) / (totals.parent_customers + STRENGTH)).alias("shared"), own.alias("seats")), totals
-
-
-def _held(model: DataFrame, totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent words in order, their counts, and log10 probabilities in each context."""
-    if totals.words > HELD_WORDS:
-        cut = model.agg(F.percentile_approx("n", 1 - HELD_WORDS / totals.words, 100_000)).first()[0]
-        model = model.where(F.col("n") > cut)
-    table = model.toArrow().combine_chunks()
-    order = np.argsort(words := table["word"].to_numpy().view(np.uint64))
-    p = np.outer(table["shared"].to_numpy(), totals.new_table())
-    seats = table["seats"].combine_chunks()
-    rows = np.repeat(np.arange(len(words)), seats.value_lengths().to_numpy(zero_copy_only=False)) if len(words) else np.zeros(0, int)
-    flat = seats.flatten()
-    p[rows, flat.field("context").to_numpy()] += flat.field("own").to_numpy()
-    return words[order], table["n"].to_numpy()[order], np.log10(p[order]).astype(np.float32)
+    spark = docs.sparkSession
+    counts = stored(_count_words(docs), "word-counts")
+    top = _most_frequent(counts, "n", HELD_WORDS).orderBy(F.desc("n"), "hash").toArrow()
+    hashes = top["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    frequent = spark.sparkContext.broadcast((hashes[order], order))
+    numbers = spark.createDataFrame(pa.table({"hash": top["hash"], "number": np.arange(len(order))}), "hash long, number long")
+    rare = F.col("hash").bitwiseAND(F.lit(RARE - 1)).bitwiseOR(F.lit(RARE))
+    counts = counts.join(F.broadcast(numbers), "hash", "left").select(F.coalesce("number", rare).alias("id"), "hash", "n")
+
+    pairs = stored(_count_pairs(docs, frequent), "pair-counts")
+    words = first = stored(counts.join(_served(pairs, F.lit(1)), "id"), "words")
+    # the usual estimate from what was seen once and twice
+    discount = lambda r: min(0.95, max(0.05, r["once"] / (r["once"] + 2 * r["twice"]))) if r["once"] else 0.5
+    seen = lambda df, c: df.agg(F.count_if(F.col(c) == 1).alias("once"), F.count_if(F.col(c) == 2).alias("twice")).first()
+    discounts = discount(seen(pairs, "times")), discount(seen(first, "served"))
+
+    def totals() -> Totals:
+        r = words.agg(F.sum("n"), F.count("*"), F.sum("served")).first()
+        return Totals(r[0] or 0, r[1], r[2] or 0.0, *discounts)
+
+    for _ in range(SWEEPS):
+        seats = stored(_seated(_with_words(pairs.where("times > 1"), words), totals()), "seating")
+        more = _served(seats, F.col("seats") - 1).withColumnsRenamed({"served": "more_served", "tables": "more_tables"})
+        add = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c)
+        words = stored(first.join(more, "id", "left").select("id", "hash", "n", add("served"), add("tables")), "words")
+    alone = pairs.where("times = 1").withColumn("seats", F.lit(1.0))  # one customer takes one table
+    return alone.unionByName(seats), words, totals(), frequent
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -185,38 +222,38 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     NULL and empty texts are a single end. Without training texts every token
     is unknown and has probability 1.
     """
-    model, totals = train(training)
-    known = docs.sparkSession.sparkContext.broadcast(_held(model, totals))
-    room = totals.tokens + 0.1 * (totals.words + 1)
-    new_table, new_word = totals.new_table(), totals.new_word()
+    pairs, words, totals, frequent = train(training)
+    base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
+    score = F.log10(_probability(totals))
+    top = _most_frequent(pairs.where((F.col("context") < RARE) & (F.col("word") < RARE)), "times", HELD_PAIRS)
+    top = _with_words(top, words).select(F.shiftleft("context", 32).bitwiseOR(F.col("word")).alias("pair"), base.alias("base"), score.alias("score")).orderBy("pair").toArrow()
+    known = docs.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in ("pair", "base", "score")])
 
     def start():
         hasher = WordHasher(LOWER)
-        held, counts, logs = known.value
-        base = np.log10((counts + 0.1) / room)
+        held, bases, scores = known.value
 
         def look_up(rows: dict) -> dict:
-            words, contexts, row = _tokens(hasher, rows["text"])
+            tokens, row = _tokens(hasher, rows["text"])
+            contexts, words = _numbered(tokens, *frequent.value)
             n = len(rows["text"])
-            at = np.minimum(np.searchsorted(held, words), max(0, len(held) - 1))
-            here = held[at] == words if len(held) else np.zeros(len(words), bool)
+            pair = np.where((contexts < RARE) & (words < RARE), contexts << 32 | words, -1)
+            at = np.minimum(np.searchsorted(held, pair), max(0, len(held) - 1))
+            here = held[at] == pair if len(held) else np.zeros(len(pair), bool)
             at, mine = at[here], row[here]
-            rest = pa.StructArray.from_arrays([pa.array(words[~here].view(np.int64)), pa.array(contexts[~here].astype(np.int32))], ["word", "context"])
+            rest = pa.StructArray.from_arrays([pa.array(contexts[~here]), pa.array(words[~here])], ["context", "word"])
             ends = np.concatenate(([0], np.cumsum(np.bincount(row[~here], minlength=n))))
             return {"row": rows["row"], "doc_id": rows["doc_id"], "n_tokens": np.bincount(row, minlength=n), "n_known": np.bincount(mine, minlength=n),
-                    "base_score": np.bincount(mine, base[at], n), "score": np.bincount(mine, logs[at, contexts[here].astype(np.int64)], n),
+                    "base_score": np.bincount(mine, bases[at], n), "score": np.bincount(mine, scores[at], n),
                     "rest": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)}
 
         return look_up
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     partly = stored(map_rows(numbered, start, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
-                                              "rest array<struct<word:long,context:int>>"), "partly-scored")
-    own = F.get(F.filter("seats", lambda s: s["context"] == F.col("context")), 0)["own"]
-    tables = F.get(F.array(*[F.lit(float(p)) for p in new_table]), F.col("context"))
-    p = F.coalesce(own, F.lit(0.0)) + tables * F.coalesce("shared", F.lit(float(new_word)))
-    rest = (partly.select("row", F.inline("rest")).join(model, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("more_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / room)).alias("more_base"), F.sum(F.log10(p)).alias("more_score")))
+                                              "rest array<struct<context:long,word:long>>"), "partly-scored")
+    rest = partly.select("row", F.inline("rest")).join(pairs, ["context", "word"], "left")
+    rest = _with_words(rest, words).groupBy("row").agg(F.count("n").alias("more_known"), F.sum(base).alias("more_base"), F.sum(score).alias("more_score"))
     add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return (partly.drop("rest").join(rest, "row", "left")
             .select("doc_id", "n_tokens", add("n_known", "more_known").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),

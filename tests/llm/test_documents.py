@@ -277,6 +277,16 @@ def test_scores_are_probabilities_and_beat_word_shares(spark, docs, texts):
     assert model.score == pytest.approx(end, abs=0.05)
 
 
+def test_scores_depend_on_the_very_word_before(spark):
+    rng = random.Random(12)
+    follower = {f"a{i}": f"b{i}" for i in range(300)}  # each first word has one second word
+    texts = [" ".join(f"{a} {follower[a]}" for a in rng.choices(list(follower), k=60)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    same = spark.createDataFrame([(0, " ".join(f"a{i} b{i}" for i in range(100)))], "doc_id long, text string")
+    # one of 300 first words each time, and then a second word that is all but certain
+    assert score_texts(same, docs).first().score > -100 * log10(300) - 50
+
+
 def test_rare_words_are_scored_by_join(docs, monkeypatch):
     whole = {r.doc_id: r.score for r in score_texts(docs, docs).collect()}
     monkeypatch.setattr("roadpulse.llm.pitman_yor.HELD_WORDS", 10)
