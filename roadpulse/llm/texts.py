@@ -23,6 +23,9 @@ from roadpulse.session import new_work_dir
 ROWS_AT_ONCE = 1000
 BYTES_AT_ONCE = 2_000_000
 
+#: Bytes whose words are hashed together; the arrays for it take some 50 times as much.
+HASHED_AT_ONCE = 100_000
+
 #: Largest join side sent to every executor.
 BROADCAST_BYTES = 32_000_000
 
@@ -139,17 +142,24 @@ class WordHasher:
         if self.translation:
             joined = joined.translate(self.translation)
         data = np.frombuffer(joined, dtype=np.uint8)
-        if len(data) > len(self.up):
-            self.up, self.down = powers(_BASE, 2 * len(data)), powers(_INVERSE, 2 * len(data))
         inside = np.concatenate(([False], ~_IS_SPACE[data]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[data] * self.up[: len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.down[starts])
+        hashes, at = np.empty(len(starts), np.uint64), 0
+        while at < len(starts):
+            to = max(at + 1, int(np.searchsorted(ends, starts[at] + HASHED_AT_ONCE, "right")))
+            hashes[at:to] = self._hash(data[starts[at] : ends[to - 1]], starts[at:to] - starts[at], ends[at:to] - starts[at])
+            at = to
         firsts = np.concatenate(([0], np.cumsum([len(p) + 1 for p in parts], dtype=np.int64)))
         return hashes, np.searchsorted(starts, firsts)
 
+    def _hash(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if len(data) > len(self.up):
+            self.up, self.down = powers(_BASE, 2 * len(data)), powers(_INVERSE, 2 * len(data))
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[data] * self.up[: len(data)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * self.down[starts])
+
 
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of ``length`` consecutive words."""

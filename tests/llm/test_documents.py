@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from math import isclose, log10
 
 import numpy as np
@@ -16,6 +17,7 @@ from roadpulse.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from roadpulse.llm.pitman_yor import score_texts
 from roadpulse.llm.quality_rules import apply_quality_rules, judge_quality
 from roadpulse.llm.repeated_passages import _repeated_runs, remove_repeated_passages
+from roadpulse.llm.texts import WordHasher
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, row int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -254,6 +256,18 @@ def test_hilbert_curve_steps_to_neighbours():
     assert sorted(index) == list(range(512)) and (np.abs(np.diff(cells[order], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_hashing_words_takes_little_memory_for_long_texts():
+    texts = [" ".join(f"w{i % 5000}" for i in range(n)) for n in (600_000, 0, 3)] + ["x" * 300_000 + " w1"]
+    hasher = WordHasher()
+    tracemalloc.start()
+    hashes, firsts = hasher(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * sum(map(len, texts))
+    assert list(np.diff(firsts)) == [600_000, 0, 3, 2]
+    assert (hashes[:5000] == hashes[5000:10_000]).all() and len(np.unique(hashes)) == 5001 and hashes[-1] == hashes[1]
+
+
 def test_scores_are_probabilities_and_beat_word_shares(spark, docs, texts):
     held = lambda i: i % 4 == 0
     scores = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id % 4 <> 0")).collect()}
