@@ -60,7 +60,7 @@ def train(rows: DataFrame, trees: int = TREES, seed: int = SEED, max_depth: int
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=trees, seed=seed,
                                    featureSubsetStrategy="all", maxDepth=max_depth,
-                                   maxMemoryInMB=1024)
+                                   maxMemoryInMB=1024, cacheNodeIds=True)  # else each level walks all trees from the root
     return Pipeline(stages=[assembler, forest]).fit(rows)
 
 

@@ -36,9 +36,14 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
     return fc.split(features(spark, root))
 
 
+def training_tasks(n_rows: int) -> int:
+    """How many tasks share the rows. Each also sends statistics of all tree nodes, so small ones cost more than they save."""
+    return 8 + n_rows // 250_000
+
+
 def fit(rows: DataFrame, n_rows: int) -> PipelineModel:
     """The forest fitted on rows laid out by their keys, so that neither the files' order nor the partitioning changes the trees."""
-    laid = rows.repartition(8 + n_rows // 1_000_000, "segment_id", "timestamp").sortWithinPartitions("segment_id", "timestamp").persist()
+    laid = rows.repartition(training_tasks(n_rows), "segment_id", "timestamp").sortWithinPartitions("segment_id", "timestamp").persist()
     model = fc.train(laid)
     laid.unpersist()
     return model

@@ -51,6 +51,13 @@ def test_forest_beats_the_mean_and_importances_sum_to_one(spark):
     assert lo <= p_lo and p_hi <= hi
 
 
+def test_training_time_grows_no_faster_than_the_rows(spark):
+    from roadpulse.plans.forecasting import training_tasks
+    assert all(n / training_tasks(n) <= 250_000 for n in (1_000, 1_000_000, 5_000_000, 100_000_000))
+    model = fc.train(planted(spark, n=300), trees=2)
+    assert model.stages[-1].getCacheNodeIds()  # levels below don't walk the trees again
+
+
 def test_what_if_shifts_only_the_calendar(spark):
     rows = fc.split(planted(spark, n=300))
     model = fc.train(rows.drop("is_test"), trees=5)
