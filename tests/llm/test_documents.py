@@ -17,7 +17,7 @@ from roadpulse.llm.line_dedup import find_repeated_lines, remove_repeated_lines
 from roadpulse.llm.pitman_yor import score_texts
 from roadpulse.llm.quality_rules import apply_quality_rules, judge_quality
 from roadpulse.llm.repeated_passages import _repeated_runs, remove_repeated_passages
-from roadpulse.llm.texts import WordHasher
+from roadpulse.llm.texts import WordHasher, stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words string, row int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -307,6 +307,21 @@ def test_rare_words_are_scored_by_join(docs, monkeypatch):
     assert {r.doc_id: r.score for r in score_texts(docs, docs).collect()} == pytest.approx(whole, abs=1e-3)
 
 
+def test_scoring_stores_no_row_per_pair_of_words(spark, monkeypatch):
+    rng = random.Random(13)
+    docs = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(500))) for i in range(100)], "doc_id long, text string")
+    rows = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        rows.append(out.count())
+        return out
+
+    monkeypatch.setattr("roadpulse.llm.pitman_yor.stored", counted)
+    assert score_texts(docs, docs).count() == 100
+    assert max(rows) < 5000  # the texts have some 50,000 different pairs of 2,000 words
+
+
 def test_empty_tables(spark, no_docs):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (find_benchmark_passages(no_docs, items), drop_contaminated(no_docs, items), similar_documents(no_docs),
